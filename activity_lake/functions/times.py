@@ -66,8 +66,15 @@ def utc_instant(ntz: str | Column) -> Column:
     conversion independent of the session time zone and its daylight-saving gaps.
     """
     c = _col(ntz)
+    seconds = F.extract(F.lit("SECOND"), c)  # keeps the microseconds
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                            F.second(c), F.lit("UTC"))
+                            seconds, F.lit("UTC"))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), rounded down."""
+    micros = F.unix_micros(utc_instant(end)) - F.unix_micros(utc_instant(start))
+    return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
 def hour_start(ntz: str | Column) -> Column:
