@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +79,19 @@ def lake_root(spark: SparkSession, tables_dir: str) -> str:
     digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
     tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(norm))
     return _join(_base(spark), f"{tag}-{digest}")
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore the old values."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield spark
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

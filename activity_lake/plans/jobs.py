@@ -217,3 +217,45 @@ def extract_rows(spark: SparkSession, tables_dir: str, name: str, when: str) ->
     e = entity(name)
     ev = enrich(e, _raw(spark, tables_dir, name), _raw(spark, tables_dir, "business"), period(when))
     return split_categories(ev)
+
+
+# ---------------------------------------------------------------- transforms over the whole history
+
+def business_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business columns every event carries (listed stars and review count renamed)."""
+    from activity_lake.operators.enrich import business_dimension
+    return business_dimension(_raw(spark, tables_dir, "business"))
+
+
+def _enriched_all(spark, tables_dir, name):
+    return enrich(name, _raw(spark, tables_dir, name), _raw(spark, tables_dir, "business"))
+
+
+def enrich_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every check-in visit enriched with its business, whatever its date."""
+    return _enriched_all(spark, tables_dir, "checkin")
+
+
+def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review enriched with its business, whatever its date."""
+    return _enriched_all(spark, tables_dir, "review")
+
+
+def enrich_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tip enriched with its business, whatever its date."""
+    return _enriched_all(spark, tables_dir, "tip")
+
+
+def split_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched check-in visit once per category item."""
+    return split_categories(_enriched_all(spark, tables_dir, "checkin"))
+
+
+def split_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched review once per category item."""
+    return split_categories(_enriched_all(spark, tables_dir, "review"))
+
+
+def split_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched tip once per category item."""
+    return split_categories(_enriched_all(spark, tables_dir, "tip"))

@@ -104,3 +104,20 @@ DESCRIBE_CHECKINS = " UNION ALL ".join(
 EXPORT_CITY_COUNTS_CSV = (
     f"SELECT city, count(*) AS checkins FROM ({enriched('checkin', '2017-01-01', '2018-01-01')}) "
     f"GROUP BY city")
+
+BUSINESS_DIMENSION_ROWS = ("SELECT business_id, name, stars AS avg_stars, review_count AS total_review_count, "
+                           "city, address, latitude, longitude, categories FROM business")
+ENRICH_CHECKINS = enriched("checkin")
+ENRICH_REVIEWS = enriched("review")
+ENRICH_TIPS = enriched("tip")
+
+
+def split_all(entity: str) -> str:
+    """Every enriched event of an entity once per category item (date stays a DATE)."""
+    return (f"SELECT date, {_PREFIX}, unnest(string_split(categories, ', ')) AS categories"
+            f"{_CARRIED_NAMES[entity]} FROM ({enriched(entity)})")
+
+
+SPLIT_CHECKINS = split_all("checkin")
+SPLIT_REVIEWS = split_all("review")
+SPLIT_TIPS = split_all("tip")

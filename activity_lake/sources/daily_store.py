@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activity_lake.config import session_conf
 from activity_lake.entities import Entity, entity
 from activity_lake.functions.periods import Period, period
 
@@ -23,16 +24,19 @@ def write_daily(df: DataFrame, root: str, name: str | Entity) -> None:
     """Store enriched events by day, replacing only the days present in ``df``.
 
     Rows with a NULL date have no day and are not stored. Rows are rebalanced
-    by day: a small day lands in one file, while adaptive execution splits a
-    large day over several tasks instead of one.
+    by day: a day normally lands in one file, and adaptive execution splits a
+    large day over several tasks and files. Coalescing of the rebalanced
+    partitions is off for this write: it would merge many small days into one
+    task that then writes every day's file in turn.
     """
     e = entity(name)
     out = df.where(F.col("date").isNotNull()).select(*e.columns)
-    (out.hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(daily_path(root, e)))
+    with session_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (out.hint("rebalance", "date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(daily_path(root, e)))
 
 
 def _fs(spark: SparkSession, path: str):

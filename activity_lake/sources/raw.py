@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from activity_lake.entities import RAW_SCHEMAS
 
-# CSV options under which free text, empty strings and NULL survive.
-CSV_READ_OPTIONS = {
-    "multiLine": "true",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from activity_lake.sources.extracts import CSV_READ_OPTIONS
 
 
 def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
@@ -33,8 +28,17 @@ def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
     if fmt == "json":
         return reader.option("mode", mode).json(path)
     if fmt == "csv":
-        return (reader.options(**CSV_READ_OPTIONS).option("header", "true")
-                .option("mode", mode).option("inferSchema", str(infer).lower()).csv(path))
+        # CSV holds only flat values: nested columns read as NULL. Header names
+        # are checked against the schema, so a reordered file fails loudly.
+        flat = T.StructType([f for f in schema.fields
+                             if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))])
+        reader = spark.read if infer else spark.read.schema(flat)
+        df = (reader.options(**CSV_READ_OPTIONS).option("header", "true").option("enforceSchema", "false")
+              .option("mode", mode).option("inferSchema", str(infer).lower()).csv(path))
+        if infer:
+            return df
+        return df.select(*[F.col(f.name) if f.name in flat.fieldNames()
+                           else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     raise ValueError(f"unknown format {fmt!r}; expected parquet, json or csv")
 
 
