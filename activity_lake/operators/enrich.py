@@ -52,6 +52,13 @@ def events(name: str | Entity, raw: DataFrame) -> DataFrame:
 def timed_events(name: str | Entity, raw: DataFrame, when: str | Period | None = None) -> DataFrame:
     """Events with parsed ``date`` and ``hour``, optionally kept to one period."""
     e = entity(name)
+    if when is not None and not e.packed:
+        # A valid written time starts with its ISO day, so a text dated in
+        # [start, end) also sorts in that string range. The range is a safe
+        # pre-filter that reaches the Parquet scan and skips row groups.
+        p = period(when)
+        raw = raw.where((F.col("date") >= F.lit(p.start.isoformat()))
+                        & (F.col("date") < F.lit(p.end.isoformat())))
     ev = events(e, raw)
     ev = ev.select("*", event_day("event_time_text").alias("date"),
                    event_hour("event_time_text").alias("hour")).drop("event_time_text")
