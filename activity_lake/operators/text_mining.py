@@ -1,6 +1,6 @@
 """Near-duplicate review texts via MinHash locality-sensitive hashing.
 
-Texts become sets of 3-word shingles. Each shingle is hashed once; the
+Texts become sets of 3-word shingles, held as 64-bit hashes. The
 ``bands * rows`` MinHash functions are universal hashes (a*h + b) mod p of
 that value, taken as plain ``min`` aggregates per review. Reviews whose
 values agree on all rows of any band become candidate pairs through an
@@ -21,19 +21,19 @@ from activity_lake.operators.activity import distinct_reviews
 
 
 def shingles(text_col: str = "text", size: int = 3):
-    """ARRAY of distinct ``size``-word shingles (words joined by one space).
+    """ARRAY of distinct ``size``-word shingles, each as a 64-bit hash.
 
-    Built by zipping the word list with itself shifted by 1 .. size-1, so each
-    text is scanned once; texts with fewer than ``size`` words give NULL.
+    Words are hashed once; a shingle's hash combines the hashes of its words in
+    order, from equal-length shifted slices of the word list, so each text is
+    scanned once. Texts with fewer than ``size`` words give NULL. Two different
+    shingles share a hash with probability about 2^-64.
     """
-    w = words(text_col)
-    n = F.size(w)
-    joined = w
+    w = F.transform(words(text_col), lambda x: F.xxhash64(x))
+    n = F.size(w) - (size - 1)
+    acc = F.slice(w, 1, F.greatest(n, F.lit(1)))
     for k in range(1, size):
-        joined = F.zip_with(joined, F.slice(w, k + 1, F.greatest(n, F.lit(1))),
-                            lambda a, b: F.concat(a, F.lit(" "), b))
-    complete = F.filter(joined, lambda s: s.isNotNull())
-    return F.when(n >= size, F.array_distinct(complete))
+        acc = F.zip_with(acc, F.slice(w, k + 1, F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    return F.when(n >= 1, F.array_distinct(acc))
 
 
 def near_duplicate_reviews(review: DataFrame, threshold: float = 0.8, bands: int = 20,
@@ -45,7 +45,7 @@ def near_duplicate_reviews(review: DataFrame, threshold: float = 0.8, bands: int
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, prime), rng.randrange(0, prime)) for _ in range(bands * rows)]
     hashed = (docs.select("review_id", F.explode("sh").alias("s"))
-              .select("review_id", F.pmod(F.xxhash64("s"), F.lit(prime)).alias("h")))
+              .select("review_id", F.pmod("s", F.lit(prime)).alias("h")))
     mins = [F.min(F.pmod(F.col("h") * F.lit(a) + F.lit(b), F.lit(prime))) for a, b in coeffs]
     sigs = hashed.groupBy("review_id").agg(F.array(*mins).alias("m"))
     banded = sigs.select("review_id", F.posexplode(F.array(*[

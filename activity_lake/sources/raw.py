@@ -42,6 +42,20 @@ def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
     raise ValueError(f"unknown format {fmt!r}; expected parquet, json or csv")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over every core before per-row work.
+
+    An input of one large row group reads as a single task, which then does
+    all parsing, exploding and text work alone. When the input has fewer
+    partitions than the cluster has cores it is repartitioned round-robin;
+    otherwise (the normal case for large inputs) it is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return read_raw(spark, name, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet`` with its declared schema, spread over the cores."""
+    return spread(read_raw(spark, name, f"{tables_dir.rstrip('/')}/{name}.parquet"))
