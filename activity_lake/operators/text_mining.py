@@ -1,6 +1,6 @@
 """Near-duplicate review texts via MinHash locality-sensitive hashing.
 
-Texts become sets of 3-word shingles, held as 64-bit hashes. The
+Texts become sets of 3-word shingles, each hashed once to 64 bits; the
 ``bands * rows`` MinHash functions are universal hashes (a*h + b) mod p of
 that value, taken as plain ``min`` aggregates per review. Reviews whose
 values agree on all rows of any band become candidate pairs through an
@@ -16,39 +16,44 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activity_lake.functions.text import words
+from activity_lake.functions.text import WORD_CHARS
 from activity_lake.operators.activity import distinct_reviews
 
 
 def shingles(text_col: str = "text", size: int = 3):
-    """ARRAY of distinct ``size``-word shingles, each as a 64-bit hash.
+    """ARRAY of distinct ``size``-word shingles (words joined by one space).
 
-    Words are hashed once; a shingle's hash combines the hashes of its words in
-    order, from equal-length shifted slices of the word list, so each text is
-    scanned once. Texts with fewer than ``size`` words give NULL. Two different
-    shingles share a hash with probability about 2^-64.
+    The text is lower-cased and every run of non-word characters becomes one
+    space; a zero-width match at each word start then captures the next
+    ``size`` words, so overlapping shingles come out of one regex pass with no
+    per-element lambdas. Texts with fewer than ``size`` words give NULL.
     """
-    w = F.transform(words(text_col), lambda x: F.xxhash64(x))
-    n = F.size(w) - (size - 1)
-    acc = F.slice(w, 1, F.greatest(n, F.lit(1)))
-    for k in range(1, size):
-        acc = F.zip_with(acc, F.slice(w, k + 1, F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    return F.when(n >= 1, F.array_distinct(acc))
+    c = F.col(text_col)
+    norm = F.trim(F.regexp_replace(F.lower(c), f"[^{WORD_CHARS}]+", " "))
+    window = " ".join(["[^ ]+"] * size)
+    grams = F.regexp_extract_all(norm, F.lit(f"(?<![^ ])(?=({window}))"), 1)
+    return F.when(F.size(grams) > 0, F.array_distinct(grams))
 
 
 def near_duplicate_reviews(review: DataFrame, threshold: float = 0.8, bands: int = 20,
                            rows: int = 5, seed: int = 17) -> DataFrame:
-    """Pairs of distinct reviews (a < b) whose shingle sets have Jaccard >= threshold."""
-    docs = (distinct_reviews(review).select("review_id", shingles("text").alias("sh"))
-            .where(F.col("sh").isNotNull()))
+    """Pairs of distinct reviews (a < b) whose shingle sets have Jaccard >= threshold.
+
+    Shingles are extracted once and hashed to 64 bits; one aggregation per
+    review then yields both its set of shingle hashes (for the exact Jaccard
+    check) and its MinHash signature. The candidate join and both look-ups
+    of the verification reuse that aggregation's shuffle output.
+    """
     prime = (1 << 31) - 1  # Mersenne prime; a * h stays below 2^62, so no overflow
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, prime), rng.randrange(0, prime)) for _ in range(bands * rows)]
-    hashed = (docs.select("review_id", F.explode("sh").alias("s"))
-              .select("review_id", F.pmod("s", F.lit(prime)).alias("h")))
+    hashed = (distinct_reviews(review).select("review_id", F.explode(shingles("text")).alias("s"))
+              .select("review_id", F.xxhash64("s").alias("x"))
+              .select("review_id", "x", F.pmod("x", F.lit(prime)).alias("h")))
     mins = [F.min(F.pmod(F.col("h") * F.lit(a) + F.lit(b), F.lit(prime))) for a, b in coeffs]
-    sigs = hashed.groupBy("review_id").agg(F.array(*mins).alias("m"))
-    banded = sigs.select("review_id", F.posexplode(F.array(*[
+    docs = hashed.groupBy("review_id").agg(F.array_sort(F.collect_set("x")).alias("sh"),
+                                          F.array(*mins).alias("m"))
+    banded = docs.select("review_id", F.posexplode(F.array(*[
         F.xxhash64(F.slice("m", b * rows + 1, rows)) for b in range(bands)])).alias("band", "sig"))
     a, b = banded.alias("a"), banded.alias("b")
     cand = (a.join(b, [F.col("a.band") == F.col("b.band"), F.col("a.sig") == F.col("b.sig"),
