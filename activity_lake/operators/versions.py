@@ -69,6 +69,10 @@ def version_intervals(updates: DataFrame) -> DataFrame:
                           F.lead("updated_at").over(w).alias("valid_to"))
 
 
+def _month(c):
+    return F.trunc(F.to_date(c), "month")
+
+
 def enrich_reviews_as_of(review: DataFrame, updates: DataFrame) -> DataFrame:
     """Each review with the listing version in force when it was written.
 
@@ -78,13 +82,12 @@ def enrich_reviews_as_of(review: DataFrame, updates: DataFrame) -> DataFrame:
     the versions of its own month.
     """
     iv = version_intervals(updates).where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    month = lambda c: F.trunc(F.to_date(c), "month")
     closed = (iv.where(F.col("valid_to").isNotNull())
-              .select("*", F.explode(F.sequence(month("valid_from"), month("valid_to"),
+              .select("*", F.explode(F.sequence(_month("valid_from"), _month("valid_to"),
                                                 F.expr("interval 1 month"))).alias("bucket")))
     current = iv.where(F.col("valid_to").isNull())
     r = review.select("review_id", "business_id", event_time("date").alias("review_time"))
-    r = r.select("*", month("review_time").alias("bucket"))
+    r = r.select("*", _month("review_time").alias("bucket"))
     values = ["update_id", "op", "name", "stars", "is_open"]
     in_closed = (r.alias("r").join(
         closed.alias("v"),
@@ -99,7 +102,10 @@ def enrich_reviews_as_of(review: DataFrame, updates: DataFrame) -> DataFrame:
         .select("r.*", *[F.col(f"o.{c}").alias(f"o_{c}") for c in values]))
     op = F.coalesce("c_op", "o_op")
     live = op == "upsert"
-    pick = lambda c: F.when(live, F.coalesce(F.col(f"c_{c}"), F.col(f"o_{c}")))
+
+    def pick(c: str):
+        return F.when(live, F.coalesce(F.col(f"c_{c}"), F.col(f"o_{c}")))
+
     # A closed interval and the open one never both match: the open one starts
     # where the last closed one ends.
     return both.select("review_id", "business_id", "review_time",

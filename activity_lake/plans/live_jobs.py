@@ -9,7 +9,6 @@ from its checkpoint instead of reprocessing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from activity_lake.config import lake_root, tune
 from activity_lake.functions.periods import span

@@ -20,6 +20,11 @@ from activity_lake.sources.daily_store import read_period, write_daily
 from activity_lake.sources.extracts import read_extract, write_extract
 
 
+# Listing columns the enrichment reads.
+DIMENSION_SOURCE_COLUMNS = ("business_id", "name", "stars", "review_count", "city", "address",
+                            "latitude", "longitude", "categories")
+
+
 def load_period(spark: SparkSession, root: str, name: str | Entity, raw: DataFrame,
                 business: DataFrame, when: str | Period | None) -> DataFrame:
     """Enrich and store the events of any period (None: the whole history).
@@ -68,9 +73,17 @@ def backfill(spark: SparkSession, root: str, raws: dict[str, DataFrame],
     reflects what the store now holds for the loaded entities.
     """
     reports = []
-    for name, raw in raws.items():
+    # The dimension is shared by every fact: keep its joined columns cached
+    # for the loads below instead of reading the listing once per fact.
+    shared = business.select(*DIMENSION_SOURCE_COLUMNS).persist()
+    try:
+        for name, raw in raws.items():
+            e = entity(name)
+            write_daily(enrich(e, raw, shared), root, e)
+    finally:
+        shared.unpersist()
+    for name in raws:
         e = entity(name)
-        write_daily(enrich(e, raw, business), root, e)
         reports.append(read_period(spark, root, e).groupBy("date").count()
                        .select(F.lit(e.name).alias("entity"), "date",
                                F.col("count").alias("rows")))

@@ -6,8 +6,6 @@ plain-Python reading of the same rules (json module, a small RFC 4180 reader).
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 import math
 from collections import Counter
