@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from activity_lake.config import ensure_checkpointing
 from activity_lake.functions.lists import split_list
+from activity_lake.operators.indexing import with_row_index
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -82,9 +83,10 @@ def kmeans_locations(business: DataFrame, k: int = 20, max_rounds: int = 10_000)
     n = pts.count()
     if n == 0:
         return spark.createDataFrame([], "cluster int, center_lat double, center_lon double, points bigint")
-    ranked = pts.orderBy("latitude", "longitude").rdd.zipWithIndex()
+    ranked = with_row_index(pts.orderBy("latitude", "longitude"), "rank")
     wanted = sorted({(i * n) // k for i in range(min(k, n))})
-    picked = dict(ranked.filter(lambda r: r[1] in set(wanted)).map(lambda r: (r[1], (r[0][0], r[0][1]))).collect())
+    picked = {r["rank"]: (r.latitude, r.longitude)
+              for r in ranked.where(F.col("rank").isin(wanted)).collect()}
     if n < k:
         rows = [(i, picked[i][0], picked[i][1], 1) for i in range(n)]
         return spark.createDataFrame(rows, "cluster int, center_lat double, center_lon double, points bigint")

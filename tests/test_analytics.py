@@ -236,3 +236,16 @@ def test_forecast_covers_a_week_per_business(spark):
     per = Counter(r.business_id for r in rows)
     assert set(per.values()) == {7}
     assert all(r.forecast_visits >= 0 for r in rows)
+
+
+def test_row_index_is_contiguous_and_ordered(spark):
+    from pyspark.sql import functions as F
+
+    from activity_lake.operators.indexing import with_row_index
+
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("v")).repartition(7)
+    rows = with_row_index(df.orderBy("v"), "ix").collect()
+    assert sorted(r.ix for r in rows) == list(range(5000))
+    assert [r.v for r in sorted(rows, key=lambda r: r.ix)] == sorted(r.v for r in rows)
+    empty = with_row_index(df.where("v < 0"), "ix")
+    assert empty.count() == 0 and "ix" in empty.columns
