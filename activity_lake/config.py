@@ -13,6 +13,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Version of the store and checkpoint layout under a derived lake root. A new
+# layout gets a new folder, so stores and stream checkpoints written by an
+# older layout are never mixed with newer ones.
+LAYOUT_VERSION = "layout1"
+
 # Settings a job relies on; applied only where the session leaves them unset.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -78,7 +83,7 @@ def lake_root(spark: SparkSession, tables_dir: str) -> str:
     norm = os.path.normpath(str(tables_dir))
     digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
     tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(norm))
-    return _join(_base(spark), f"{tag}-{digest}")
+    return _join(_base(spark), f"{LAYOUT_VERSION}/{tag}-{digest}")
 
 
 @contextmanager
