@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytical jobs whose result is exact."""
+"""Expected-result SQL (DuckDB dialect) for the analytical jobs whose result is exact."""
 
 from __future__ import annotations
 

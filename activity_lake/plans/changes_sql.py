@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing-change jobs in ``changes``."""
+"""Expected-result SQL (DuckDB dialect) for the listing-change jobs in ``changes``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs in ``jobs``.
+"""Expected-result SQL (DuckDB dialect) for the batch jobs in ``jobs``.
 
 Each constant states, over the source tables registered as views under their
 own names, the rows the job of the same name returns. Tests run both and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the jobs in ``live_jobs``.
+"""Expected-result SQL (DuckDB dialect) for the final results of the jobs in ``live_jobs``.
 
 Each statement describes what a streaming job has produced once its whole
 input has been processed, computed in one batch over the same tables.

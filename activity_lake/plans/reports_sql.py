@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``reports``.
+"""Expected-result SQL (DuckDB dialect) for the jobs in ``reports``.
 
 Each constant states the rows of the report of the same name over the source
 tables registered as views under their own names.

@@ -21,7 +21,7 @@ from tests.conftest import assert_same_bag, data_dir
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", ["business_upsert", "business_history", "enrich_reviews_as_of"])
-def test_listing_jobs_match_reference_sql(spark, dataset, name, scratch):
+def test_listing_jobs_match_expected_sql(spark, dataset, name, scratch):
     tables = data_dir(dataset)
     job = getattr(changes, name)
     df = job(spark, tables, root=scratch) if name == "business_upsert" else job(spark, tables)

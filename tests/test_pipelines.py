@@ -1,4 +1,4 @@
-"""The daily, monthly and yearly pipelines against their reference SQL."""
+"""The daily, monthly and yearly pipelines against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, dataset, name, job, sql):
+def test_job_matches_expected_sql(spark, dataset, name, job, sql):
     tables = data_dir(dataset)
     assert_same_bag(job(spark, tables), tables, sql)

@@ -1,4 +1,4 @@
-"""Reporting and data-quality jobs against their reference SQL."""
+"""Reporting and data-quality jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ NAMES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, dataset, name):
+def test_report_matches_expected_sql(spark, dataset, name):
     tables = data_dir(dataset)
     job = getattr(reports, name)
     assert_same_bag(job(spark, tables), tables, getattr(reports_sql, name.upper()))
