@@ -19,58 +19,72 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per business from HLL sketches (exact when small)."""
     return approx.approx_distinct_reviewers(_t(spark, tables_dir, "review"))
 
 
 def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of review length per city."""
     return approx.approx_text_length_quantiles(_t(spark, tables_dir, "review"), _t(spark, tables_dir, "business"))
 
 
 def approx_heavy_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses holding at least 1% of all visits, batch and live together."""
     return approx.heavy_businesses(_t(spark, tables_dir, "checkin"), _t(spark, tables_dir, "live_checkin"))
 
 
 def sample_reviews_by_stars(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+    """A repeatable 1% sample of distinct reviews per rating, at least one per rating."""
     return approx.sample_by_stars(_t(spark, tables_dir, "review"), seed=seed)
 
 
 def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct reviews whose 3-word shingle sets have Jaccard similarity >= 0.8."""
     return text_mining.near_duplicate_reviews(_t(spark, tables_dir, "review"))
 
 
 def co_reviewed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business pairs reviewed by at least five common users (users of 500+ businesses left out)."""
     return graph.co_reviewed_pairs(_t(spark, tables_dir, "review"))
 
 
 def reviewer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of businesses linked by shared reviewers, with group size."""
     return graph.reviewer_components(_t(spark, tables_dir, "review"))
 
 
 def nearby_competitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of businesses within 0.5 km of each other that share a category."""
     return geo.nearby_competitors(_t(spark, tables_dir, "business"))
 
 
 def kmeans_business_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty k-means clusters of business locations: centre and size."""
     return geo.kmeans_locations(_t(spark, tables_dir, "business"))
 
 
 def review_stars_model(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted stars for held-out reviews from a text regression model (saved for reuse)."""
     r = root or lake_root(spark, tables_dir)
     return models.review_stars_model(_t(spark, tables_dir, "review"), f"{r}/models/review_stars")
 
 
 def review_sentiment_classifier(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """P(positive) for held-out reviews from a text classifier (saved for reuse)."""
     r = root or lake_root(spark, tables_dir)
     return models.review_sentiment_classifier(_t(spark, tables_dir, "review"), f"{r}/models/review_sentiment")
 
 
 def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten not-yet-reviewed businesses per user from matrix factorisation."""
     return models.business_recommendations(_t(spark, tables_dir, "review"))
 
 
 def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review's main latent topic (LDA) with the topic's top terms."""
     return models.review_topics(_t(spark, tables_dir, "review"))
 
 
 def checkin_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, forecast daily visits for the week after the history ends."""
     return models.checkin_forecast(_t(spark, tables_dir, "checkin"), _t(spark, tables_dir, "live_checkin"))
