@@ -207,7 +207,7 @@ def export_city_counts_csv(spark: SparkSession, tables_dir: str, year: str = EXT
     ev = enrich("checkin", _raw(spark, tables_dir, "checkin"), _raw(spark, tables_dir, "business"),
                 period(year))
     counts = ev.groupBy("city").agg(F.count("*").alias("checkins"))
-    path = export_csv(counts, f"{r}/exports/city_counts/{period(year).key}")
+    path = export_csv(counts, f"{r}/exports/city_counts/{period(year).key}", replace=True)
     schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("checkins", T.LongType())])
     return read_csv_export(spark, path, schema)
 

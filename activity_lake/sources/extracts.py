@@ -77,14 +77,16 @@ def read_extract(spark: SparkSession, root: str, name: str | Entity, when: str |
     return reader.options(**CSV_READ_OPTIONS).option("header", "false").csv(path)
 
 
-def export_csv(df: DataFrame, path: str, header: bool = True, num_files: int | None = 1) -> str:
+def export_csv(df: DataFrame, path: str, header: bool = True, num_files: int | None = 1,
+               replace: bool = False) -> str:
     """Write an ad hoc result as CSV for spreadsheet users (no row-index column).
 
     One file by default; only the final write runs as one task, the plan
-    above it keeps its parallelism.
+    above it keeps its parallelism. An existing folder at ``path`` is an
+    error unless ``replace`` is set.
     """
     out = df.repartition(num_files) if num_files else df
-    (out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    (out.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS)
         .option("header", str(header).lower()).csv(path))
     return path
 
