@@ -50,8 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the cluster has cores it is repartitioned round-robin;
     otherwise (the normal case for large inputs) it is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan alone
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
