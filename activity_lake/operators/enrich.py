@@ -68,15 +68,26 @@ def timed_events(name: str | Entity, raw: DataFrame, when: str | Period | None =
 
 
 def enrich(name: str | Entity, raw: DataFrame, business: DataFrame,
-           when: str | Period | None = None) -> DataFrame:
+           when: str | Period | None = None, salt_buckets: int = 0,
+           hot_share: float = 0.01, sample_fraction: float = 0.01) -> DataFrame:
     """Enriched events of one fact, in the entity's output columns.
 
     ``business`` is the raw listing; ``when`` keeps only events dated in that
-    period (the filter runs before the join).
+    period (the filter runs before the join). With ``salt_buckets`` > 0,
+    businesses estimated to hold ``hot_share`` or more of the events are
+    spread over that many join buckets (see ``operators.skew``).
     """
     e = entity(name)
     ev = timed_events(e, raw, when)
-    joined = ev.join(business_dimension(business), "business_id", "left")
+    dim = business_dimension(business)
+    if salt_buckets > 0:
+        from activity_lake.operators.skew import hot_keys, salted_left_join
+
+        weight = F.coalesce(F.size(split_list("date")), F.lit(0)) if e.packed else None
+        hot = hot_keys(raw, "business_id", weight, share=hot_share, fraction=sample_fraction)
+        joined = salted_left_join(ev, dim, "business_id", hot, salt_buckets)
+    else:
+        joined = ev.join(dim, "business_id", "left")
     return joined.select(*e.columns)
 
 

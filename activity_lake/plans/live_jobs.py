@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.config import lake_root, tune
 from activity_lake.functions.periods import span
-from activity_lake.plans.pipelines import load_period
+from activity_lake.plans.pipelines import HISTORY_SALT_BUCKETS, load_period
 from activity_lake.sources.raw import read_table
 from activity_lake.streaming import live, serving
 
@@ -77,7 +77,8 @@ def serving_view_checkins(spark: SparkSession, tables_dir: str, root: str | None
     """Batch check-ins of the loaded months plus live check-ins of days not yet loaded."""
     r = _ctx(spark, tables_dir, root)
     batch = load_period(spark, r, "checkin", read_table(spark, tables_dir, "checkin"),
-                        read_table(spark, tables_dir, "business"), span(*BATCH_LOADED))
+                        read_table(spark, tables_dir, "business"), span(*BATCH_LOADED),
+                        salt_buckets=HISTORY_SALT_BUCKETS)
     live_rows = stream_enrich_checkins(spark, tables_dir, root=r)
     return serving.serving_view(batch, live_rows)
 

@@ -25,14 +25,19 @@ DIMENSION_SOURCE_COLUMNS = ("business_id", "name", "stars", "review_count", "cit
                             "latitude", "longitude", "categories")
 
 
+# Salt buckets for hot businesses in whole-history loads, the largest joins.
+HISTORY_SALT_BUCKETS = 16
+
+
 def load_period(spark: SparkSession, root: str, name: str | Entity, raw: DataFrame,
-                business: DataFrame, when: str | Period | None) -> DataFrame:
+                business: DataFrame, when: str | Period | None, salt_buckets: int = 0) -> DataFrame:
     """Enrich and store the events of any period (None: the whole history).
 
+    ``salt_buckets`` > 0 spreads hot businesses over that many join buckets.
     Returns the stored period read back from the daily store.
     """
     e = entity(name)
-    write_daily(enrich(e, raw, business, when), root, e)
+    write_daily(enrich(e, raw, business, when, salt_buckets=salt_buckets), root, e)
     return read_period(spark, root, e, when)
 
 
@@ -79,7 +84,7 @@ def backfill(spark: SparkSession, root: str, raws: dict[str, DataFrame],
     try:
         for name, raw in raws.items():
             e = entity(name)
-            write_daily(enrich(e, raw, shared), root, e)
+            write_daily(enrich(e, raw, shared, salt_buckets=HISTORY_SALT_BUCKETS), root, e)
     finally:
         shared.unpersist()
     for name in raws:

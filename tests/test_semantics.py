@@ -229,3 +229,27 @@ def test_pipelines_run_no_python(spark, raw):
 def test_declared_schemas_cover_every_source():
     assert set(RAW_SCHEMAS) == {"business", "checkin", "review", "tip", "live_checkin", "business_update",
                                 "feed_lines"}
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["checkin", "review", "tip"])
+def test_salted_join_gives_the_same_bag(spark, dataset, name):
+    from activity_lake.sources.raw import read_table
+    from tests.conftest import data_dir
+
+    tables = data_dir(dataset)
+    raw, business = read_table(spark, tables, name), read_table(spark, tables, "business")
+    plain = Counter(map(tuple, enrich(name, raw, business).collect()))
+    # A low share and a full sample make many keys hot, so most rows take the salted path.
+    salted = Counter(map(tuple, enrich(name, raw, business, salt_buckets=8, hot_share=0.001,
+                                       sample_fraction=1.0).collect()))
+    assert salted == plain
+
+
+def test_hot_keys_finds_a_dominant_key(spark):
+    from activity_lake.operators.skew import hot_keys
+
+    rows = spark.range(0, 20000).select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
+                                        .otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
+                                        .alias("business_id"))
+    assert [r.business_id for r in hot_keys(rows, "business_id", fraction=0.2).collect()] == ["hot"]
