@@ -253,3 +253,19 @@ def test_hot_keys_finds_a_dominant_key(spark):
                                         .otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
                                         .alias("business_id"))
     assert [r.business_id for r in hot_keys(rows, "business_id", fraction=0.2).collect()] == ["hot"]
+
+
+def test_failed_load_leaves_store_and_rerun_restores_it(spark, raw, scratch):
+    from activity_lake.sources.daily_store import write_daily
+
+    load_period(spark, scratch, "checkin", raw["checkin"], raw["business"], "2017")
+    good = Counter(map(tuple, read_period(spark, scratch, "checkin").collect()))
+    # A load that fails part-way: one day's rows raise while the job is writing.
+    broken = enrich("checkin", raw["checkin"], raw["business"], "2017-01").withColumn(
+        "name", F.when(F.col("date") == F.lit("2017-01-15").cast("date"), F.raise_error(F.lit("stop")))
+        .otherwise(F.col("name")))
+    with pytest.raises(Exception):
+        write_daily(broken, scratch, "checkin")
+    assert Counter(map(tuple, read_period(spark, scratch, "checkin").collect())) == good
+    load_daily(spark, scratch, "checkin", raw["checkin"], raw["business"], "2017-01")
+    assert Counter(map(tuple, read_period(spark, scratch, "checkin").collect())) == good
