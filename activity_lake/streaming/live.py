@@ -118,24 +118,28 @@ def hourly_visits(stream: DataFrame, store: str, checkpoint: str, final: bool =
           .select("*", hour_start("visit_time").alias("window_start"))
           .select("*", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"))
           .where(F.col("arrived_at") < F.col("window_end") + F.expr(f"interval {LATE_ALLOWANCE_HOURS} hours"))
-          .select("*", utc_instant("window_start").alias("_wm"))
+          # Watermark time: the window start, or the arrival hour when a message
+          # arrives before the hour it reports. A visit dated far ahead of its
+          # arrival therefore cannot push the watermark past real time.
+          .select("*", utc_instant(F.least("window_start", hour_start("arrived_at"))).alias("_wm"))
           .withWatermark("_wm", WINDOW_WATERMARK)
           .dropDuplicates(["seq", "_wm"]))
     agg = ev.groupBy("business_id", "window_start", "window_end", "_wm").agg(F.count("*").alias("visits"))
     run_to_end(agg.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", checkpoint), store)
-    cols = ["business_id", "window_start", "window_end", "visits"]
-    closed = spark.read.parquet(store).select(*cols)
-    if not final:
-        return closed
-    state = _open_state(spark, checkpoint, "stateStoreSave")
-    if state is None:
-        return closed
-    # The aggregation state holds the group key and the running count buffer.
-    buffer = state.schema["value"].dataType.fieldNames()[0]
-    still_open = state.select("key.business_id", "key.window_start", "key.window_end",
-                              F.col(f"value.`{buffer}`").cast("long").alias("visits"))
-    return closed.unionByName(still_open)
+    keys = ["business_id", "window_start", "window_end"]
+    parts = spark.read.parquet(store).select(*keys, "visits")
+    if final:
+        state = _open_state(spark, checkpoint, "stateStoreSave")
+        if state is not None:
+            # The aggregation state holds the group key and the running count buffer.
+            buffer = state.schema["value"].dataType.fieldNames()[0]
+            parts = parts.unionByName(state.select(
+                "key.business_id", "key.window_start", "key.window_end",
+                F.col(f"value.`{buffer}`").cast("long").alias("visits")))
+    # Messages that arrived before their hour form a separate group of the same
+    # window; a window's visits are the sum of its groups.
+    return parts.groupBy(*keys).agg(F.sum("visits").alias("visits"))
 
 
 def _complete_table(df: DataFrame, table: str, checkpoint: str) -> DataFrame:

@@ -37,3 +37,26 @@ def test_sql_views_expose_the_stores(spark, scratch):
     views = {r.view: r.rows for r in live_jobs.sql_views(spark, tables, root=scratch).collect()}
     assert {"daily_checkin", "live_checkin"} <= set(views)
     assert spark.sql("SELECT count(*) FROM live_checkin").first()[0] == views["live_checkin"]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_hourly_windows_over_several_batches(spark, dataset, scratch):
+    import os
+    import time
+
+    import pyarrow.parquet as pq
+
+    from activity_lake.streaming import live
+
+    tables = data_dir(dataset)
+    table = pq.read_table(os.path.join(tables, "live_checkin.parquet")).sort_by("seq")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    half = table.num_rows // 2
+    # Two deliveries in arrival order; the second lands after the first.
+    pq.write_table(table.slice(0, half), os.path.join(landing, "part-1.parquet"))
+    time.sleep(1.1)
+    pq.write_table(table.slice(half), os.path.join(landing, "part-2.parquet"))
+    stream = live.stream_source(spark, "live_checkin", landing, max_files_per_trigger=1)
+    got = live.hourly_visits(stream, os.path.join(scratch, "hourly"), os.path.join(scratch, "ck"))
+    assert_same_bag(got, tables, live_jobs_sql.STREAM_HOURLY_CHECKINS)
