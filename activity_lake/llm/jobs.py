@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from activity_lake.llm import exact_dedup, simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from activity_lake.llm import exact_dedup, packing, pii, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A third of all ids, whose labels are never learned from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the documents that are not held out."""
+    return _table(spark, tables_dir, "labels").where(~_held_out())
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labels that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.learn(docs, training_labels(spark, tables_dir))
+    return toxicity.with_score(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.MIN_SCORE).cast("int").alias("predicted"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which row of each group of equal texts stays."""
     return exact_dedup.duplicate_groups(_table(spark, tables_dir, "documents"))
@@ -19,3 +40,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return pii.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into token sequences."""
+    return packing.pack(_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])

@@ -71,12 +71,16 @@ def close_pairs(values: DataFrame) -> DataFrame:
     """
     variant = F.expr("""explode(transform(sequence(0, 63), i ->
         shiftleft(cast(i as long), 32) | (shiftrightunsigned(fp, i div 32 * 32) & 4294967295L & ~shiftleft(1L, i % 32))))""")
-    variants = values.select(variant.alias("variant"), "fp")
+    # 64 rows come from each value, so the values are spread over all tasks first.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = values.repartition(tasks, "fp").select(variant.alias("variant"), "fp")
     shared = materialise(variants.groupBy("variant").agg(F.count("*").alias("n"), F.min("fp").alias("u"), F.max("fp").alias("v"))
                          .where("n > 1"), "variants")
     pairs = shared.where(f"n = 2 AND bit_count(u ^ v) <= {MAX_DISTANCE}").select("u", "v")
 
-    crowded = variants.join(shared.where("n > 2").select("variant"), "variant", "left_semi").select("fp").distinct()
+    # The number of crowded variants grows with the corpus, so they are never broadcast.
+    crowded = (variants.join(shared.where("n > 2").select("variant").hint("merge"), "variant", "left_semi")
+               .select("fp").distinct())
     middle = F.expr("explode(concat(array(fp), transform(sequence(0, 63), i -> fp ^ shiftleft(1L, i))))")
     around = (crowded.select(middle.alias("middle"), "fp").groupBy("middle").agg(F.collect_list("fp").alias("near"))
               .where("size(near) > 1"))
