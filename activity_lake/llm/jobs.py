@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.llm import exact_dedup, packing, pii, simhash, toxicity
+from activity_lake.llm import exact_dedup, packing, pii, quality_rules, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into token sequences."""
     return packing.pack(_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics of each document and whether the quality rules keep it."""
+    return quality_rules.apply_rules(_table(spark, tables_dir, "documents"))
