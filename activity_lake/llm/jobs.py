@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.llm import exact_dedup, packing, pii, quality_rules, simhash, toxicity
+from activity_lake.llm import exact_dedup, packing, pii, quality_model, quality_rules, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics of each document and whether the quality rules keep it."""
     return quality_rules.apply_rules(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, learned from the labels that are not held out."""
+    scored = quality_model.quality_scores(_table(spark, tables_dir, "documents"), training_labels(spark, tables_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
