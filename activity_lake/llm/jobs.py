@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.llm import exact_dedup, packing, pii, quality_model, quality_rules, simhash, toxicity
+from activity_lake.llm import bpe, exact_dedup, html_text, packing, pii, quality_model, quality_rules, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document, learned from the labels that are not held out."""
     scored = quality_model.quality_scores(_table(spark, tables_dir, "documents"), training_labels(spark, tables_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the decoded text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.with_digests(bpe.encode_documents(_table(spark, tables_dir, "documents"), path))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
