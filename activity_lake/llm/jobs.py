@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.llm import bpe, exact_dedup, html_text, packing, pii, quality_model, quality_rules, simhash, toxicity
+from activity_lake.llm import bpe, exact_dedup, html_text, packing, pii, quality_model, quality_rules, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     return html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its archived record tells it."""
+    return warc.archive_and_read_back(_table(spark, tables_dir, "pages")).drop("url")
