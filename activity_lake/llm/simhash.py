@@ -73,7 +73,7 @@ def close_pairs(values: DataFrame) -> DataFrame:
         shiftleft(cast(i as long), 32) | (shiftrightunsigned(fp, i div 32 * 32) & 4294967295L & ~shiftleft(1L, i % 32))))""")
     # 64 rows come from each value, so the values are spread over all tasks first.
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = values.repartition(tasks, "fp").select(variant.alias("variant"), "fp")
+    variants = values.repartition(tasks).select(variant.alias("variant"), "fp")
     shared = materialise(variants.groupBy("variant").agg(F.count("*").alias("n"), F.min("fp").alias("u"), F.max("fp").alias("v"))
                          .where("n > 1"), "variants")
     pairs = shared.where(f"n = 2 AND bit_count(u ^ v) <= {MAX_DISTANCE}").select("u", "v")
