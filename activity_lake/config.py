@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 # Version of the store and checkpoint layout under a derived lake root. A new
 # layout gets a new folder, so stores and stream checkpoints written by an
 # older layout are never mixed with newer ones.
-LAYOUT_VERSION = "layout3"
+LAYOUT_VERSION = "layout4"
 
 # Settings a job relies on; applied only where the session leaves them unset.
 RECOMMENDED = {
@@ -67,7 +67,10 @@ def _base(spark: SparkSession) -> str:
     ck = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if ck:
         return _join(ck, "activity_lake")
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "activity_lake")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise ValueError("on a cluster, set spark.activity_lake.root or spark.checkpoint.dir to a folder that all machines share")
+    return _join(warehouse, "activity_lake")
 
 
 def _join(a: str, b: str) -> str:

@@ -68,7 +68,7 @@ def _assign(centers: list[tuple[float, float]]) -> Column:
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def kmeans_locations(business: DataFrame, k: int = 20, max_rounds: int = 10_000) -> DataFrame:
+def kmeans_locations(business: DataFrame, k: int = 20) -> DataFrame:
     """Lloyd's k-means over distinct (latitude, longitude) points.
 
     Initial centre i is the point of sorted rank floor(i * n / k). Each round
@@ -92,7 +92,7 @@ def kmeans_locations(business: DataFrame, k: int = 20, max_rounds: int = 10_000)
         return spark.createDataFrame(rows, "cluster int, center_lat double, center_lon double, points bigint")
     centers = [picked[(i * n) // k] for i in range(k)]
     previous = None
-    for _ in range(max_rounds):
+    while True:
         # One pass: the new means under the current centres, and how many
         # points the current centres assign differently from the previous ones.
         now = _assign(centers)

@@ -152,7 +152,7 @@ def row_counts(spark: SparkSession, tables_dir: str, month: str = EXTRACT_MONTH,
     pm, py = period(month), period(year)
     business = _raw(spark, tables_dir, "business")
     wide_start, wide_end = min(pm.start, py.start), max(pm.end, py.end)
-    items = F.coalesce(F.size(split_list("categories")), F.lit(0)).cast("long")
+    items = F.when(F.col("categories").isNotNull(), F.size(split_list("categories"))).otherwise(0).cast("long")
     parts = []
     for name in ENTITIES:
         ev = enrich(name, _raw(spark, tables_dir, name), business)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.config import lake_root, tune
+from activity_lake.entities import ENTITIES
 from activity_lake.functions.periods import span
+from activity_lake.plans import jobs
 from activity_lake.plans.pipelines import HISTORY_SALT_BUCKETS, load_period
 from activity_lake.sources.raw import read_table
 from activity_lake.streaming import live, serving
@@ -25,7 +27,8 @@ def _ctx(spark: SparkSession, tables_dir: str, root: str | None) -> str:
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return live.stream_source(spark, name, tables_dir, f"{name}.parquet")
+    # A file source takes folders and globs; this glob names the table whether it is one file or a folder of parts.
+    return live.stream_source(spark, name, f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_enrich_checkins(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -84,11 +87,20 @@ def serving_view_checkins(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def sql_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Register the stores as SQL views and list them with their row counts."""
+    """Register the daily, monthly, yearly and live stores as SQL views and list them with their row counts.
+
+    Stores that do not exist yet are built from the source tables first.
+    """
     r = _ctx(spark, tables_dir, root)
+    there = serving.register_views(spark, r)
+    for name in ENTITIES:
+        for scope, when in (("monthly", jobs.EXTRACT_MONTH), ("yearly", jobs.EXTRACT_YEAR)):
+            if f"{scope}_{name}" not in there:
+                jobs.extract_job(spark, tables_dir, name, when, root=r)
+    for name, stream in (("live_checkin", stream_enrich_checkins), ("live_review", stream_enrich_reviews)):
+        if name not in there:
+            stream(spark, tables_dir, root=r)
     names = serving.register_views(spark, r)
-    if not names:
-        return spark.createDataFrame([], "view string, rows bigint")
     counts = [spark.sql(f"SELECT '{n}' AS view, count(*) AS rows FROM {n}") for n in names]
     out = counts[0]
     for c in counts[1:]:

@@ -33,6 +33,9 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Extracts end records with a newline. Left to itself the reader takes the first
+# line break it meets, which may be a carriage return inside a text.
+EXTRACT_LINES = {"lineSep": "\n"}
 FORMATS = ("parquet", "csv")
 
 
@@ -62,7 +65,7 @@ def write_extract(df: DataFrame, root: str, name: str | Entity, when: str | Peri
     if fmt == "parquet":
         writer.parquet(path)
     else:
-        writer.options(**CSV_WRITE_OPTIONS).option("header", "false").csv(path)
+        writer.options(**CSV_WRITE_OPTIONS, **EXTRACT_LINES).option("header", "false").csv(path)
     return path
 
 
@@ -74,7 +77,7 @@ def read_extract(spark: SparkSession, root: str, name: str | Entity, when: str |
     reader = spark.read.schema(e.extract_schema)
     if fmt == "parquet":
         return reader.parquet(path)
-    return reader.options(**CSV_READ_OPTIONS).option("header", "false").csv(path)
+    return reader.options(**CSV_READ_OPTIONS, **EXTRACT_LINES).option("header", "false").csv(path)
 
 
 def export_csv(df: DataFrame, path: str, header: bool = True, num_files: int | None = 1,
@@ -93,5 +96,5 @@ def export_csv(df: DataFrame, path: str, header: bool = True, num_files: int | N
 
 def read_csv_export(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read a CSV export back with explicit column types."""
-    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS, **EXTRACT_LINES)
             .option("header", str(header).lower()).csv(path))

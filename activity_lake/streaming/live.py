@@ -1,12 +1,9 @@
 """Live feeds as Structured Streaming queries.
 
 Every query keeps a checkpoint, so a restart resumes from the last committed
-micro-batch and neither loses nor repeats rows. State is bounded by
-watermarks: redelivered copies are dropped within a watermark on arrival
-time, and hourly windows are finalised by a watermark on visit time.
-Streaming watermarks need TIMESTAMP columns; wall-clock TIMESTAMP_NTZ values
-are read as UTC instants for that purpose only (``utc_instant``), so results
-never depend on the session time zone.
+micro-batch and neither loses nor repeats rows. Redelivered copies are found by
+comparing with the messages stored so far, and counts are taken from that store,
+so the order in which files arrive doesn't matter.
 """
 
 from __future__ import annotations
@@ -22,25 +19,19 @@ from activity_lake.functions.times import (
     event_time,
     hour_start,
     seconds_between,
-    utc_instant,
 )
 from activity_lake.operators.enrich import business_dimension
+from activity_lake.sources.versioned import read_latest, write_version
 
-# Redelivered copies arrive shortly after the first; state for a message is
-# kept this long (in arrival time) before it is dropped.
-DEDUPE_HORIZON = "1 day"
-# A message counts for an hour window when it arrives within a day of the
-# window's end; windows close this long after the latest visit time seen.
+# Redelivered copies arrive at most this many days from the first.
+REDELIVERY_DAYS = 2
+# A message counts for an hour window when it arrives within a day of the window's end.
 LATE_ALLOWANCE_HOURS = 24
-WINDOW_WATERMARK = "2 days"
 
 
-def stream_source(spark: SparkSession, name: str, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one source as they land in ``folder``."""
+def stream_source(spark: SparkSession, name: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of one source as they land in ``folder`` (a path or glob)."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -83,99 +74,68 @@ def stream_activity(name: str | Entity, stream: DataFrame, business: DataFrame,
 
 
 def dedupe_messages(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """Keep each live message (seq) once, whatever its lateness; returns the store."""
+    """Keep each live message (seq) once, whatever its lateness and order; returns the store.
+
+    Each micro-batch is compared with the stored messages that arrived within
+    REDELIVERY_DAYS of its own, so no watermark can drop a message. A batch has
+    its own folder, which a replay of the batch overwrites.
+    """
     spark = stream.sparkSession
-    out = (stream.withColumn("_arrival", utc_instant("arrived_at"))
-           .withWatermark("_arrival", DEDUPE_HORIZON)
-           .dropDuplicatesWithinWatermark(["seq"])
-           .select("seq", "business_id", "date", "arrived_at"))
-    run_to_end(out.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", checkpoint), store)
-    return spark.read.parquet(store)
+    columns = ["seq", "business_id", "date", "arrived_at"]
+    schema = stream.select(*columns).schema.add("batch", "long").add("arrival_day", "date")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*columns).dropDuplicates(["seq"]).withColumn("arrival_day", F.to_date("arrived_at"))
+        if batch_id:
+            first, last = batch.agg(F.to_date(F.min("arrived_at")), F.to_date(F.max("arrived_at"))).first()
+            if first is not None:
+                near = F.col("arrival_day").between(F.date_sub(F.lit(first), REDELIVERY_DAYS), F.date_add(F.lit(last), REDELIVERY_DAYS))
+                stored = spark.read.schema(schema).parquet(store).where((F.col("batch") < batch_id) & near)
+                new = new.join(stored.select("seq"), "seq", "left_anti")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("arrival_day").parquet(f"{store}/batch={batch_id}")
+
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
+    return spark.read.schema(schema).parquet(store).select(*columns)
 
 
-def _open_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame | None:
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ids = [r.operatorId for r in meta.where(F.col("operatorName") == operator).collect()]
-    if not ids:
-        return None
-    return spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
+def _published(result: DataFrame, table: str) -> DataFrame:
+    """Write a result as a new version of its table, so readers never find it half written."""
+    write_version(result.sparkSession, result, table)
+    return read_latest(result.sparkSession, table, result.schema)
 
 
-def hourly_visits(stream: DataFrame, store: str, checkpoint: str, final: bool = True) -> DataFrame:
+def hourly_visits(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Visits per business and clock hour of visit time.
 
     A message counts when it arrives before the window's end plus the late
-    allowance; copies of a seq count once. Windows are appended to ``store``
-    once the visit-time watermark has passed them. With ``final=True`` the
-    result also includes the windows still open in the checkpointed state,
-    which is the complete answer once the input has ended.
+    allowance. All windows are published when the available input has ended.
     """
-    spark = stream.sparkSession
-    vt = event_time("date")
-    ev = (stream.select("seq", "business_id", "arrived_at", vt.alias("visit_time"))
-          .where(F.col("visit_time").isNotNull() & F.col("business_id").isNotNull())
-          .select("*", hour_start("visit_time").alias("window_start"))
-          .select("*", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"))
-          .where(F.col("arrived_at") < F.col("window_end") + F.expr(f"interval {LATE_ALLOWANCE_HOURS} hours"))
-          # Watermark time: the window start, or the arrival hour when a message
-          # arrives before the hour it reports. A visit dated far ahead of its
-          # arrival therefore cannot push the watermark past real time.
-          .select("*", utc_instant(F.least("window_start", hour_start("arrived_at"))).alias("_wm"))
-          .withWatermark("_wm", WINDOW_WATERMARK)
-          .dropDuplicates(["seq", "_wm"]))
-    agg = ev.groupBy("business_id", "window_start", "window_end", "_wm").agg(F.count("*").alias("visits"))
-    run_to_end(agg.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", checkpoint), store)
-    keys = ["business_id", "window_start", "window_end"]
-    parts = spark.read.parquet(store).select(*keys, "visits")
-    if final:
-        state = _open_state(spark, checkpoint, "stateStoreSave")
-        if state is not None:
-            # The aggregation state holds the group key and the running count buffer.
-            buffer = state.schema["value"].dataType.fieldNames()[0]
-            parts = parts.unionByName(state.select(
-                "key.business_id", "key.window_start", "key.window_end",
-                F.col(f"value.`{buffer}`").cast("long").alias("visits")))
-    # Messages that arrived before their hour form a separate group of the same
-    # window; a window's visits are the sum of its groups.
-    return parts.groupBy(*keys).agg(F.sum("visits").alias("visits"))
-
-
-def _complete_table(df: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Maintain a continuously updated result table (complete output, overwritten per batch)."""
-    spark = df.sparkSession
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    run_to_end(df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-               .foreachBatch(write))
-    return spark.read.parquet(table)
-
-
-def live_category_counts(stream: DataFrame, business: DataFrame, table: str,
-                         checkpoint: str) -> DataFrame:
-    """Running visits per category item: each distinct message joined to every
-    business row of its id (unmatched dropped), counted once per item."""
-    msgs = (stream.withColumn("_arrival", utc_instant("arrived_at"))
-            .withWatermark("_arrival", DEDUPE_HORIZON)
-            .dropDuplicatesWithinWatermark(["seq"]))
-    joined = msgs.join(business.select("business_id", "categories"), "business_id")
-    items = joined.select(explode_list("categories").alias("category"))
-    return _complete_table(items.groupBy("category").agg(F.count("*").alias("visits")), table, checkpoint)
+    visits = (dedupe_messages(stream, f"{store}/messages", checkpoint)
+              .select("business_id", "arrived_at", hour_start(event_time("date")).alias("window_start"))
+              .where("window_start IS NOT NULL AND business_id IS NOT NULL")
+              .withColumn("window_end", F.col("window_start") + F.expr("interval 1 hour"))
+              .where(F.col("arrived_at") < F.col("window_end") + F.expr(f"interval {LATE_ALLOWANCE_HOURS} hours")))
+    return _published(visits.groupBy("business_id", "window_start", "window_end").agg(F.count("*").alias("visits")), f"{store}/windows")
+
+
+def live_category_counts(stream: DataFrame, business: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Running visits per category item: each distinct message counts for every
+    business row of its id (unmatched dropped), once per item.
+
+    Messages are counted per business before the join, so a hot business is one row.
+    """
+    visits = (dedupe_messages(stream, f"{table}/messages", checkpoint).where("business_id IS NOT NULL")
+              .groupBy("business_id").agg(F.count("*").alias("n")))
+    items = (visits.join(business.select("business_id", "categories"), "business_id")
+             .select(explode_list("categories").alias("category"), "n"))
+    return _published(items.groupBy("category").agg(F.sum("n").alias("visits")), f"{table}/counts")
 
 
 def late_arrivals(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Per visit day: distinct messages, those arriving over an hour late, worst delay."""
-    vt = event_time("date")
-    msgs = (stream.withColumn("_arrival", utc_instant("arrived_at"))
-            .withWatermark("_arrival", DEDUPE_HORIZON)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .select("arrived_at", vt.alias("visit_time"))
-            .where(F.col("visit_time").isNotNull()))
-    agg = msgs.groupBy(F.to_date("visit_time").alias("date")).agg(
+    messages = (dedupe_messages(stream, f"{table}/messages", checkpoint)
+                .select("arrived_at", event_time("date").alias("visit_time")).where("visit_time IS NOT NULL"))
+    return _published(messages.groupBy(F.to_date("visit_time").alias("date")).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("arrived_at") > F.col("visit_time") + F.expr("interval 1 hour")).alias("late_messages"),
-        F.max(seconds_between("visit_time", "arrived_at")).alias("max_delay_seconds"))
-    return _complete_table(agg, table, checkpoint)
+        F.max(seconds_between("visit_time", "arrived_at")).alias("max_delay_seconds")), f"{table}/days")

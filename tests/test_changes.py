@@ -237,3 +237,13 @@ def test_merge_feed_reviews_brute_force(spark, dataset, scratch):
         want[rid] = tuple(rec[c] for c in fields) + ("feed",)
     got = {r.review_id: tuple(r) for r in changes.merge_feed_reviews(spark, tables, root=scratch).collect()}
     assert got == want
+
+
+def test_json_records_with_trailing_content_are_bad(spark):
+    from activity_lake.sources.feeds import classify_json
+
+    good = '{"business_id": "b", "date": "2018-11-01"}'
+    records = [good, good + " trailing", good + good, good + "]", good + ',"x":{}', good + " "]
+    rows = [(f"checkin/2018-11-01/checkin-a.json", i, r) for i, r in enumerate(records)]
+    got = classify_json(spark.createDataFrame(rows, "file_name string, line_no long, record string")).collect()
+    assert {r.line_no for r in got if r.reason is None} == {0, 5}

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import time
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from activity_lake.plans import live_jobs, live_jobs_sql
+from activity_lake.streaming import live
 from tests.conftest import assert_same_bag, data_dir
 
 NAMES = ["stream_enrich_checkins", "stream_enrich_reviews", "stream_dedupe_checkins",
@@ -31,23 +36,16 @@ def test_restart_neither_loses_nor_repeats(spark, name, scratch):
     assert first == second
 
 
-def test_sql_views_expose_the_stores(spark, scratch):
-    tables = data_dir("odd")
-    live_jobs.serving_view_checkins(spark, tables, root=scratch)
-    views = {r.view: r.rows for r in live_jobs.sql_views(spark, tables, root=scratch).collect()}
-    assert {"daily_checkin", "live_checkin"} <= set(views)
-    assert spark.sql("SELECT count(*) FROM live_checkin").first()[0] == views["live_checkin"]
+def test_sql_views_build_missing_stores(spark, scratch):
+    views = {r.view: r.rows for r in live_jobs.sql_views(spark, data_dir("sf0.001"), root=scratch).collect()}
+    assert {f"{scope}_{name}" for scope in ("daily", "monthly", "yearly") for name in ("checkin", "review", "tip")} <= set(views)
+    assert {"live_checkin", "live_review"} <= set(views)
+    for view, rows in views.items():
+        assert rows == spark.sql(f"SELECT count(*) FROM {view}").first()[0] > 0
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_hourly_windows_over_several_batches(spark, dataset, scratch):
-    import os
-    import time
-
-    import pyarrow.parquet as pq
-
-    from activity_lake.streaming import live
-
     tables = data_dir(dataset)
     table = pq.read_table(os.path.join(tables, "live_checkin.parquet")).sort_by("seq")
     landing = os.path.join(scratch, "landing")
@@ -60,3 +58,24 @@ def test_hourly_windows_over_several_batches(spark, dataset, scratch):
     stream = live.stream_source(spark, "live_checkin", landing, max_files_per_trigger=1)
     got = live.hourly_visits(stream, os.path.join(scratch, "hourly"), os.path.join(scratch, "ck"))
     assert_same_bag(got, tables, live_jobs_sql.STREAM_HOURLY_CHECKINS)
+
+
+def test_messages_survive_any_delivery_order(spark, scratch):
+    """Three files delivered newest first, with a copy in another file: every message is kept once."""
+    landing = os.path.join(scratch, "landing")
+    at = lambda day: dt.datetime(2018, 11, day, 12)
+    parts = [[(5, "b", "2018-11-20", at(20)), (6, "b", "2018-11-20", at(20))],
+             [(3, "a", "2018-11-10", at(10)), (5, "b", "2018-11-20", at(20))], [(1, "a", "2018-11-01", at(1))]]
+    for i, rows in enumerate(parts):
+        (spark.createDataFrame(rows, "seq long, business_id string, date string, arrived_at timestamp_ntz").coalesce(1)
+         .write.mode("append").parquet(landing))
+    stream = live.stream_source(spark, "live_checkin", landing, max_files_per_trigger=1)
+    got = live.dedupe_messages(stream, os.path.join(scratch, "m"), os.path.join(scratch, "ck"))
+    assert sorted(r.seq for r in got.collect()) == [1, 3, 5, 6]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
+    for name in ("live_checkin", "business"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/t/{name}.parquet")
+    got = live_jobs.stream_dedupe_checkins(spark, f"{scratch}/t", root=f"{scratch}/r").count()
+    assert got == spark.read.parquet(f"{scratch}/t/live_checkin.parquet").select("seq").distinct().count()
