@@ -10,7 +10,6 @@ the merges that built them.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -27,7 +26,8 @@ _WORD_END = "</w>"
 _END_SHIFT = 0x1000
 _SPACES = r"\t-\r \x85\xa0  -     　"
 _PRETOKENS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
-_KEPT_WORDS, _KEPT_PAIRS = 300_000, 2_000_000
+# Words and pairs whose result a worker keeps, and documents it sends back at once.
+_KEPT_WORDS, _KEPT_PAIRS, _ROWS_AT_ONCE = 100_000, 300_000, 500
 
 
 def _byte_letters() -> list[str]:
@@ -130,23 +130,22 @@ class WordEncoder:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id``, ``token_ids`` and ``decoded``. A NULL or empty text has no ids."""
-    @F.pandas_udf("token_ids array<int>, decoded string")
+    """One row per input row: ``doc_id``, ``token_ids`` and ``decoded``. A NULL or empty text has no ids.
+
+    ``token_ids`` is binary: little-endian unsigned 32-bit integers.
+    """
+    @F.pandas_udf("token_ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_path)
         for texts in batches:
-            ids = [encoder.encode(t or "") for t in texts]
-            yield pd.DataFrame({"token_ids": [np.array(i, np.int32) for i in ids], "decoded": list(map(encoder.decode, ids))})
+            for i in range(0, len(texts), _ROWS_AT_ONCE):
+                ids = [encoder.encode(t or "") for t in texts.iloc[i:i + _ROWS_AT_ONCE]]
+                yield pd.DataFrame({"token_ids": [np.array(x, "<u4").tobytes() for x in ids], "decoded": list(map(encoder.decode, ids))})
 
     return docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col)).alias("e")).select("doc_id", "e.*")
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256); ids count as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield ids.map(lambda i: hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest()).astype(object)
-
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          digest("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of encoded documents."""
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
