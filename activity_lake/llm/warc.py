@@ -210,11 +210,13 @@ def look_up(wanted: DataFrame, ranges: DataFrame, id_col: str = "page_id", url_c
             for k in batch["key"]:
                 i = max(0, bisect_right(firsts, k) - 1)
                 if known and (place := find_capture(known[i][2], k)):
-                    out.append(read_record(_read(*place[:1], *place[1:])))
+                    out.append(read_record(_read(*place)))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in _RECORD.split(", ")])
 
     keys = wanted.select(key(F.col(url_col).cast("string"), F.col(id_col).cast("string")).alias("key"))
-    return keys.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(read, _RECORD)
+    # Keys are small but each costs reads, so their tasks are not merged by size.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInPandas(read, _RECORD)
 
 
 def archive_and_read_back(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
