@@ -98,7 +98,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marked = materialise(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    labels = connected_components(close_pairs(classes.select("fp"))).toDF("fp", "component")
+    links = materialise(close_pairs(classes.select("fp")), "links")
+    labels = connected_components(links).toDF("fp", "component")
     named = classes.join(labels, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (marked.join(named.join(least, "component").select("fp", "component_id"), "fp")
