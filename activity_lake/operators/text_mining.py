@@ -2,11 +2,14 @@
 
 Texts become sets of 3-word shingles, each hashed once to 64 bits; the
 ``bands * rows`` MinHash functions are universal hashes (a*h + b) mod p of
-that value, taken as plain ``min`` aggregates per review. Reviews whose
+that value, taken as plain ``min`` aggregates per set. Reviews whose
 values agree on all rows of any band become candidate pairs through an
 equi-join on (band, band signature), and every candidate is then verified
 with its exact Jaccard similarity. With 20 bands of 5 rows, a pair at
 similarity 0.8 becomes a candidate with probability above 0.999.
+
+Reviews with the same shingles share one set. Only distinct sets are hashed and
+compared; their reviews are put back in at the end.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from activity_lake.config import ensure_checkpointing
 from activity_lake.functions.text import WORD_CHARS
 from activity_lake.operators.activity import distinct_reviews
 
@@ -39,31 +43,34 @@ def near_duplicate_reviews(review: DataFrame, threshold: float = 0.8, bands: int
                            rows: int = 5, seed: int = 17) -> DataFrame:
     """Pairs of distinct reviews (a < b) whose shingle sets have Jaccard >= threshold.
 
-    Shingles are extracted once and hashed to 64 bits; one aggregation per
-    review then yields both its set of shingle hashes (for the exact Jaccard
-    check) and its MinHash signature. The candidate join and both look-ups
-    of the verification reuse that aggregation's shuffle output.
+    The hashed shingle set of each review is written once to the checkpoint
+    folder, as three later steps read it.
     """
+    ensure_checkpointing(review.sparkSession)
     prime = (1 << 31) - 1  # Mersenne prime; a * h stays below 2^62, so no overflow
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, prime), rng.randrange(0, prime)) for _ in range(bands * rows)]
-    hashed = (distinct_reviews(review).select("review_id", F.explode(shingles("text")).alias("s"))
-              .select("review_id", F.xxhash64("s").alias("x"))
-              .select("review_id", "x", F.pmod("x", F.lit(prime)).alias("h")))
+    hashed = F.array_sort(F.transform(shingles("text"), lambda s: F.xxhash64(s)))
+    docs = (distinct_reviews(review).select("review_id", hashed.alias("sh")).where(F.col("sh").isNotNull())
+            .withColumn("set_id", F.sha2(F.array_join(F.col("sh").cast("array<string>"), ","), 256)).checkpoint())
+    sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
     mins = [F.min(F.pmod(F.col("h") * F.lit(a) + F.lit(b), F.lit(prime))) for a, b in coeffs]
-    docs = hashed.groupBy("review_id").agg(F.array_sort(F.collect_set("x")).alias("sh"),
-                                          F.array(*mins).alias("m"))
-    banded = docs.select("review_id", F.posexplode(F.array(*[
+    signatures = (sets.select("set_id", F.explode("sh").alias("x")).select("set_id", F.pmod("x", F.lit(prime)).alias("h"))
+                  .groupBy("set_id").agg(F.array(*mins).alias("m")))
+    banded = signatures.select("set_id", F.posexplode(F.array(*[
         F.xxhash64(F.slice("m", b * rows + 1, rows)) for b in range(bands)])).alias("band", "sig"))
     a, b = banded.alias("a"), banded.alias("b")
     cand = (a.join(b, [F.col("a.band") == F.col("b.band"), F.col("a.sig") == F.col("b.sig"),
-                       F.col("a.review_id") < F.col("b.review_id")])
-            .select(F.col("a.review_id").alias("review_a"), F.col("b.review_id").alias("review_b"))
-            .distinct())
-    da = docs.select(F.col("review_id").alias("review_a"), F.col("sh").alias("sa"))
-    db = docs.select(F.col("review_id").alias("review_b"), F.col("sh").alias("sb"))
-    full = cand.join(da, "review_a").join(db, "review_b")
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    return (full.select("review_a", "review_b", (inter / union).alias("jaccard"))
-            .where(F.col("jaccard") >= threshold))
+                       F.col("a.set_id") < F.col("b.set_id")])
+            .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct())
+    full = (cand.join(sets.toDF("set_a", "sa"), "set_a").join(sets.toDF("set_b", "sb"), "set_b"))
+    jaccard = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    similar = full.select("set_a", "set_b", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+    members = docs.select("set_id", "review_id")
+    left, right = members.toDF("set_a", "a"), members.toDF("set_b", "b")
+    across = similar.join(left, "set_a").join(right, "set_b").select(
+        F.least("a", "b").alias("review_a"), F.greatest("a", "b").alias("review_b"), "jaccard")
+    within = left.join(right, (F.col("set_a") == F.col("set_b")) & (F.col("a") < F.col("b"))).select(
+        F.col("a").alias("review_a"), F.col("b").alias("review_b"), F.lit(1.0).alias("jaccard"))
+    return across.unionByName(within)
