@@ -238,6 +238,29 @@ def test_forecast_covers_a_week_per_business(spark):
     assert all(r.forecast_visits >= 0 for r in rows)
 
 
+def test_forecast_ignores_visits_dated_ahead(spark):
+    from activity_lake.operators.models import checkin_forecast
+
+    checkin, live = (read_table(spark, data_dir("odd"), t) for t in ("checkin", "live_checkin"))
+    ahead = spark.createDataFrame([(checkin.first().business_id, "2999-01-01 10:00:00")], checkin.schema)
+    want = set(map(tuple, checkin_forecast(checkin, live).collect()))
+    assert set(map(tuple, checkin_forecast(checkin.union(ahead), live).collect())) == want
+    assert any(v > 0 for _, _, v in want)
+
+
+def test_every_user_gets_ten_unreviewed_businesses(spark):
+    """One user who reviewed 40 of 60 businesses, and thirty who reviewed two or three."""
+    from activity_lake.operators.models import business_recommendations
+
+    pairs = [("busy", b) for b in range(40)] + [(f"u{u}", (u * 7 + i * 13) % 60) for u in range(30) for i in range(2 + u % 2)]
+    pairs += [("rest", b) for b in range(40, 60)]
+    reviews = spark.createDataFrame([(f"r{i}", u, f"b{b}", 1.0 + (i % 5)) for i, (u, b) in enumerate(pairs)],
+                                    "review_id string, user_id string, business_id string, stars double")
+    recs = business_recommendations(reviews).collect()
+    assert Counter(r.user_id for r in recs) == {u: 10 for u, _ in pairs}
+    assert not {(r.user_id, r.business_id) for r in recs} & {(u, f"b{b}") for u, b in pairs}
+
+
 def test_row_index_is_contiguous_and_ordered(spark):
     from pyspark.sql import functions as F
 
