@@ -1,21 +1,21 @@
-"""Activity reports over enriched events: heat maps, leader boards, rollups.
+"""Activity reports over events and their businesses: heat maps, leader boards, rollups.
 
-Category reports count extract rows (one per event and category item) without
-materialising them: events are first counted per packed ``categories`` string,
-and only those counts are exploded into items. A hot business then adds one
+Events are counted per business before they meet the listing. Category reports
+count extract rows (one per event and category item) without materialising
+them: only the counts are exploded into items. A hot business then adds one
 pre-counted row per group instead of one row per visit and item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_lake.functions.lists import split_list
-from activity_lake.functions.periods import Period, period
+from activity_lake.functions.periods import Period, period, span
 from activity_lake.functions.text import code_points, words
 from activity_lake.functions.times import event_day, event_hour
-from activity_lake.operators.enrich import events
+from activity_lake.operators.enrich import counted_events, events, timed_events
 
 
 def per_category(counted: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -40,34 +40,42 @@ def top_per_group(df: DataFrame, group: list[str], order: list, n: int,
     return df.withColumn(rank_name, fn.over(w).cast("int")).where(F.col(rank_name) <= n)
 
 
-def checkins_by_hour_city(enriched: DataFrame) -> DataFrame:
+def month() -> Column:
+    """Month of an event as ``YYYY-MM``."""
+    return F.date_format("date", "yyyy-MM")
+
+
+def checkins_by_hour_city(checkin: DataFrame, business: DataFrame, when: str | Period) -> DataFrame:
     """Visits per city and hour (hour known)."""
-    return (enriched.where(F.col("hour").isNotNull())
-            .groupBy("city", "hour").agg(F.count("*").alias("visits")))
+    counted = counted_events("checkin", checkin, business, ["city"], when, {"hour": F.col("hour")})
+    return (counted.where(F.col("hour").isNotNull())
+            .groupBy("city", "hour").agg(F.sum("visits").alias("visits")))
 
 
-def checkins_weekday_hour(enriched: DataFrame) -> DataFrame:
+def checkins_weekday_hour(checkin: DataFrame, business: DataFrame) -> DataFrame:
     """Visits per city, ISO weekday (1 Monday .. 7 Sunday) and hour."""
-    return (enriched.where(F.col("hour").isNotNull())
-            .groupBy("city", (F.weekday("date") + 1).alias("weekday"), "hour")
-            .agg(F.count("*").alias("visits")))
+    keys = {"weekday": F.weekday("date") + 1, "hour": F.col("hour")}
+    counted = counted_events("checkin", checkin, business, ["city"], keys=keys)
+    return (counted.where(F.col("hour").isNotNull())
+            .groupBy("city", "weekday", "hour").agg(F.sum("visits").alias("visits")))
 
 
-def category_month_activity(checkins: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
+def category_month_activity(checkin: DataFrame, review: DataFrame, tip: DataFrame, business: DataFrame,
+                            when: str | Period) -> DataFrame:
     """Extract rows per month and category, one count column per entity."""
+    measures = {"checkins": ("checkin", checkin), "reviews": ("review", review), "tips": ("tip", tip)}
     tagged = []
-    for name, df in (("checkins", checkins), ("reviews", reviews), ("tips", tips)):
-        tagged.append(df.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "categories")
-                      .agg(*[(F.count("*") if m == name else F.lit(0).cast("long")).alias(m)
-                             for m in ("checkins", "reviews", "tips")]))
+    for measure, (name, raw) in measures.items():
+        counted = counted_events(name, raw, business, ["categories"], when, {"month": month()})
+        tagged.append(counted.groupBy("month", "categories")
+                      .agg(*[(F.sum("visits") if m == measure else F.lit(0).cast("long")).alias(m) for m in measures]))
     allc = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
-    return per_category(allc, ["month"], ["checkins", "reviews", "tips"])
+    return per_category(allc, ["month"], list(measures))
 
 
-def top_categories_per_city(enriched: DataFrame, n: int = 5) -> DataFrame:
+def top_categories_per_city(checkin: DataFrame, business: DataFrame, when: str | Period, n: int = 5) -> DataFrame:
     """The ``n`` categories with most extract rows in each city."""
-    counted = enriched.groupBy("city", "categories").agg(F.count("*").alias("visits"))
-    per = per_category(counted, ["city"], ["visits"])
+    per = per_category(counted_events("checkin", checkin, business, ["city", "categories"], when), ["city"], ["visits"])
     top = top_per_group(per, ["city"], [F.col("visits").desc(), F.col("category").asc()], n)
     return top.select("city", "rank", "category", "visits")
 
@@ -99,18 +107,18 @@ def stars_drift(business: DataFrame, review: DataFrame, min_rated: int = 20,
             .select("business_id", "listed_stars", "mean_review_stars", "rated"))
 
 
-def review_votes_by_category(enriched_reviews: DataFrame) -> DataFrame:
+def review_votes_by_category(review: DataFrame, business: DataFrame) -> DataFrame:
     """Extract rows and summed votes per year and category (dated reviews only)."""
-    counted = (enriched_reviews.where(F.col("date").isNotNull())
-               .groupBy(F.year("date").alias("year"), "categories")
-               .agg(F.count("*").alias("reviews"),
-                    *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("useful", "funny", "cool")]))
-    return per_category(counted, ["year"], ["reviews", "useful", "funny", "cool"])
+    votes = ("useful", "funny", "cool")
+    counted = (counted_events("review", review, business, ["categories"], keys={"year": F.year("date")}, sums=votes)
+               .where(F.col("year").isNotNull()).withColumnRenamed("visits", "reviews").fillna(0, list(votes)))
+    return per_category(counted, ["year"], ["reviews", *votes])
 
 
-def busiest_days_per_city(enriched: DataFrame, n: int = 3) -> DataFrame:
+def busiest_days_per_city(checkin: DataFrame, business: DataFrame, when: str | Period, n: int = 3) -> DataFrame:
     """The ``n`` days with most visits per city; ties go to the earlier day."""
-    per_day = enriched.groupBy("city", "date").agg(F.count("*").alias("visits"))
+    counted = counted_events("checkin", checkin, business, ["city"], when, {"date": F.col("date")})
+    per_day = counted.groupBy("city", "date").agg(F.sum("visits").alias("visits"))
     top = top_per_group(per_day, ["city"], [F.col("visits").desc(), F.col("date").asc()], n)
     return top.select("city", "rank", "date", "visits")
 
@@ -144,14 +152,11 @@ def rolling_7day_checkins(checkin: DataFrame) -> DataFrame:
     return daily.withColumn("visits_7d", F.sum("day_visits").over(w))
 
 
-def month_over_month_category(enriched: DataFrame, when: str | Period) -> DataFrame:
-    """Visits per category and month of a year, with the previous month's and growth.
-
-    ``enriched`` must cover the year and the month before it.
-    """
+def month_over_month_category(checkin: DataFrame, business: DataFrame, when: str | Period) -> DataFrame:
+    """Visits per category and month of a year, with the previous month's and growth."""
     p = period(when)
-    counted = enriched.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "categories") \
-        .agg(F.count("*").alias("visits"))
+    wide = span(f"{p.start.year - 1}-12", p.label)  # the first month is compared with the one before
+    counted = counted_events("checkin", checkin, business, ["categories"], wide, {"month": month()})
     per = per_category(counted, ["month"], ["visits"])
     prev = per.select("category",
                       F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1),
@@ -202,10 +207,9 @@ def user_activity(review: DataFrame, tip: DataFrame) -> DataFrame:
     return u.select("user_id", "reviews", "tips", mean.alias("mean_stars"), "first_date", "last_date")
 
 
-def city_category_rollup(enriched: DataFrame) -> DataFrame:
+def city_category_rollup(checkin: DataFrame, business: DataFrame, when: str | Period) -> DataFrame:
     """Extract rows per city and category, per city, and in total."""
-    counted = enriched.groupBy("city", "categories").agg(F.count("*").alias("visits"))
-    per = per_category(counted, ["city"], ["visits"])
+    per = per_category(counted_events("checkin", checkin, business, ["city", "categories"], when), ["city"], ["visits"])
     rolled = per.rollup("city", "category").agg(F.sum("visits").alias("visits"),
                                                F.grouping_id().alias("g"))
     level = (F.when(F.col("g") == 0, "city_category").when(F.col("g") == 1, "city")
@@ -243,10 +247,9 @@ def geo_grid_density(review: DataFrame, business: DataFrame, cell: float = 0.1)
 
 def review_length_by_stars(review: DataFrame) -> DataFrame:
     """Per rating: distinct reviews, mean and longest text length in code points."""
-    r = distinct_reviews(review)
-    n = code_points("text")
-    return r.groupBy("stars").agg(F.count("*").alias("reviews"), F.avg(n).alias("mean_length"),
-                                  F.max(n).alias("max_length"))
+    r = distinct_reviews(review.select("review_id", "stars", code_points("text").alias("length")))
+    return r.groupBy("stars").agg(F.count("*").alias("reviews"), F.avg("length").alias("mean_length"),
+                                  F.max("length").alias("max_length"))
 
 
 def tip_compliments_by_hour(tip: DataFrame) -> DataFrame:
@@ -257,14 +260,16 @@ def tip_compliments_by_hour(tip: DataFrame) -> DataFrame:
                                  F.coalesce(F.sum("compliment_count"), F.lit(0)).alias("compliments")))
 
 
-def top_words_by_category(enriched_reviews: DataFrame, n: int = 10) -> DataFrame:
+def top_words_by_category(review: DataFrame, business: DataFrame, when: str | Period, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words of review text per category.
 
-    Words are counted per packed ``categories`` string first, then spread over
-    the items, then ranked within each category.
+    Words are counted per business, then per packed ``categories`` string, then
+    spread over the items and ranked within each category.
     """
-    w = enriched_reviews.select("categories", F.explode(words("review_text")).alias("word"))
-    counted = w.groupBy("categories", "word").agg(F.count("*").alias("occurrences"))
+    w = timed_events("review", review, when).select("business_id", F.explode(words("review_text")).alias("word"))
+    per_business = w.groupBy("business_id", "word").agg(F.count("*").alias("n"))
+    counted = (per_business.join(business.select("business_id", "categories"), "business_id")
+               .groupBy("categories", "word").agg(F.sum("n").alias("occurrences")))
     per = per_category(counted, ["word"], ["occurrences"])
     top = top_per_group(per, ["category"], [F.col("occurrences").desc(), F.col("word").asc()], n)
     return top.select("category", "rank", "word", "occurrences")

@@ -17,7 +17,7 @@ sort-merge join whose skewed partitions it splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.entities import Entity, entity
@@ -69,13 +69,13 @@ def timed_events(name: str | Entity, raw: DataFrame, when: str | Period | None =
 
 def enrich(name: str | Entity, raw: DataFrame, business: DataFrame,
            when: str | Period | None = None, salt_buckets: int = 0,
-           hot_share: float = 0.01, sample_fraction: float = 0.01) -> DataFrame:
+           hot_share: float = 0.01) -> DataFrame:
     """Enriched events of one fact, in the entity's output columns.
 
     ``business`` is the raw listing; ``when`` keeps only events dated in that
-    period (the filter runs before the join). With ``salt_buckets`` > 0,
-    businesses estimated to hold ``hot_share`` or more of the events are
-    spread over that many join buckets (see ``operators.skew``).
+    period (the filter runs before the join). With ``salt_buckets`` > 0, events
+    are first counted per business, and businesses that hold ``hot_share`` or
+    more of them are spread over that many join buckets (see ``operators.skew``).
     """
     e = entity(name)
     ev = timed_events(e, raw, when)
@@ -83,8 +83,8 @@ def enrich(name: str | Entity, raw: DataFrame, business: DataFrame,
     if salt_buckets > 0:
         from activity_lake.operators.skew import hot_keys, salted_left_join
 
-        weight = F.coalesce(F.size(split_list("date")), F.lit(0)) if e.packed else None
-        hot = hot_keys(raw, "business_id", weight, share=hot_share, fraction=sample_fraction)
+        weight = F.when(F.col("date").isNotNull(), F.size(split_list("date"))).otherwise(0) if e.packed else None
+        hot = hot_keys(raw, "business_id", weight, share=hot_share)
         joined = salted_left_join(ev, dim, "business_id", hot, salt_buckets)
     else:
         joined = ev.join(dim, "business_id", "left")
@@ -102,9 +102,20 @@ def split_categories(enriched: DataFrame) -> DataFrame:
     return enriched.select(*cols)
 
 
-def category_items(categories: str) -> F.Column:
-    """ARRAY of category items (exact split) for use in custom aggregations."""
-    return split_list(categories)
+def counted_events(name: str | Entity, raw: DataFrame, business: DataFrame, listing: list[str],
+                   when: str | Period | None = None, keys: dict[str, Column] | None = None,
+                   sums: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched events counted in ``visits`` per business row and ``keys``.
+
+    ``keys`` names expressions over the timed events, ``sums`` event columns to
+    add up, ``listing`` the business columns to carry. Counting comes before the
+    join, which then sees one row per business and key however many events a
+    business has; reports add the counts up to their own groups.
+    """
+    ev = timed_events(name, raw, when)
+    per = (ev.groupBy("business_id", *[c.alias(k) for k, c in (keys or {}).items()])
+           .agg(F.count("*").alias("visits"), *[F.sum(c).alias(c) for c in sums]))
+    return per.join(business_dimension(business).select("business_id", *listing), "business_id", "left")
 
 
 def ordered(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ default to the ones the monthly and yearly reports use; pass others freely.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from activity_lake.config import lake_root, tune
 from activity_lake.entities import ENTITIES, entity
 from activity_lake.functions.periods import period
-from activity_lake.operators.enrich import enrich, ordered, split_categories, timed_events
+from activity_lake.operators.enrich import business_dimension, counted_events, enrich, ordered, split_categories, timed_events
 from activity_lake.functions.lists import split_list
 from activity_lake.plans.pipelines import backfill, build_extract, load_daily, load_period
 from activity_lake.sources.extracts import export_csv, read_csv_export, read_extract
@@ -126,7 +127,9 @@ def read_monthly_review_extract(spark: SparkSession, tables_dir: str,
         df = read_extract(spark, r, "review", month)
         df.schema  # resolves the path; raises when the extract was never built
         return df
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         extract_job(spark, tables_dir, "review", month)
         return read_extract(spark, r, "review", month)
 
@@ -146,45 +149,49 @@ def row_counts(spark: SparkSession, tables_dir: str, month: str = EXTRACT_MONTH,
                year: str = EXTRACT_YEAR) -> DataFrame:
     """Enriched and category-split row counts per entity for a month and a year.
 
-    One aggregation per entity over the enriched events of the wider period;
-    split rows are summed list lengths, so nothing is exploded to be counted.
+    Events are counted per business before the join; split rows are summed list
+    lengths, so nothing is exploded to be counted.
     """
     pm, py = period(month), period(year)
     business = _raw(spark, tables_dir, "business")
-    wide_start, wide_end = min(pm.start, py.start), max(pm.end, py.end)
-    items = F.when(F.col("categories").isNotNull(), F.size(split_list("categories"))).otherwise(0).cast("long")
+    items = F.when(F.col("categories").isNotNull(), F.size(split_list("categories"))).otherwise(0)
+    keys = {"in_month": pm.contains("date"), "in_year": py.contains("date")}
     parts = []
     for name in ENTITIES:
-        ev = enrich(name, _raw(spark, tables_dir, name), business)
-        ev = ev.where((F.col("date") >= F.lit(wide_start)) & (F.col("date") < F.lit(wide_end)))
-        in_m, in_y = pm.contains("date"), py.contains("date")
-        agg = ev.agg(
-            F.count_if(in_m).alias("em"), F.sum(F.when(in_m, items).otherwise(0)).alias("sm"),
-            F.count_if(in_y).alias("ey"), F.sum(F.when(in_y, items).otherwise(0)).alias("sy"))
+        counted = counted_events(name, _raw(spark, tables_dir, name), business, ["categories"], keys=keys)
+        total = lambda kept, n: F.coalesce(F.sum(F.when(F.col(kept), n)), F.lit(0)).cast("long")
+        n = F.col("visits")
+        agg = counted.where("in_month OR in_year").agg(
+            total("in_month", n).alias("em"), total("in_month", n * items).alias("sm"),
+            total("in_year", n).alias("ey"), total("in_year", n * items).alias("sy"))
         parts.append(agg.select(F.inline(F.array(
             F.struct(F.lit(name).alias("entity"), F.lit(pm.label).alias("period"),
-                     F.col("em").alias("enriched_rows"), F.coalesce("sm", F.lit(0)).alias("split_rows")),
+                     F.col("em").alias("enriched_rows"), F.col("sm").alias("split_rows")),
             F.struct(F.lit(name).alias("entity"), F.lit(py.label).alias("period"),
-                     F.col("ey").alias("enriched_rows"), F.coalesce("sy", F.lit(0)).alias("split_rows"))))))
+                     F.col("ey").alias("enriched_rows"), F.col("sy").alias("split_rows"))))))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def describe_checkins(spark: SparkSession, tables_dir: str, year: str = EXTRACT_YEAR) -> DataFrame:
     """Count, mean, sample deviation, min and max of listed stars and review counts,
     over a year's enriched check-ins (so weighted by visits)."""
-    ev = enrich("checkin", _raw(spark, tables_dir, "checkin"), _raw(spark, tables_dir, "business"),
-                period(year))
+    columns = ["avg_stars", "total_review_count"]
+    ev = counted_events("checkin", _raw(spark, tables_dir, "checkin"), _raw(spark, tables_dir, "business"),
+                        columns, year)
     stats = []
-    for c in ("avg_stars", "total_review_count"):
+    for c in columns:
         x = F.col(c).cast("double")
-        stats += [F.count(x).alias(f"{c}_n"), F.avg(x).alias(f"{c}_mean"),
-                  F.stddev_samp(x).alias(f"{c}_sd"), F.min(x).alias(f"{c}_min"),
+        w = F.when(x.isNotNull(), F.col("visits"))
+        n, total, squares = F.coalesce(F.sum(w), F.lit(0)), F.sum(w * x), F.sum(w * x * x)
+        variance = F.greatest(F.lit(0.0), squares - total * total / n) / (n - 1)
+        stats += [n.alias(f"{c}_n"), F.when(n > 0, total / n).alias(f"{c}_mean"),
+                  F.when(n > 1, F.sqrt(variance)).alias(f"{c}_sd"), F.min(x).alias(f"{c}_min"),
                   F.max(x).alias(f"{c}_max")]
     agg = ev.agg(*stats)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_n").alias("n"),
                      F.col(f"{c}_mean").alias("mean"), F.col(f"{c}_sd").alias("stddev"),
                      F.col(f"{c}_min").alias("min"), F.col(f"{c}_max").alias("max"))
-            for c in ("avg_stars", "total_review_count")]
+            for c in columns]
     return agg.select(F.inline(F.array(*rows)))
 
 
@@ -204,9 +211,9 @@ def export_city_counts_csv(spark: SparkSession, tables_dir: str, year: str = EXT
                            root: str | None = None) -> DataFrame:
     """Yearly check-ins per city, exported as one CSV file with a header; read back."""
     r = _root(spark, tables_dir, root)
-    ev = enrich("checkin", _raw(spark, tables_dir, "checkin"), _raw(spark, tables_dir, "business"),
-                period(year))
-    counts = ev.groupBy("city").agg(F.count("*").alias("checkins"))
+    ev = counted_events("checkin", _raw(spark, tables_dir, "checkin"), _raw(spark, tables_dir, "business"),
+                        ["city"], year)
+    counts = ev.groupBy("city").agg(F.sum("visits").alias("checkins"))
     path = export_csv(counts, f"{r}/exports/city_counts/{period(year).key}", replace=True)
     schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("checkins", T.LongType())])
     return read_csv_export(spark, path, schema)
@@ -223,7 +230,6 @@ def extract_rows(spark: SparkSession, tables_dir: str, name: str, when: str) ->
 
 def business_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business columns every event carries (listed stars and review count renamed)."""
-    from activity_lake.operators.enrich import business_dimension
     return business_dimension(_raw(spark, tables_dir, "business"))
 
 

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.config import tune
-from activity_lake.functions.periods import period, span
 from activity_lake.operators import activity, quality
-from activity_lake.operators.enrich import enrich
 from activity_lake.sources.raw import read_table
 
 YEAR = "2017"
@@ -22,11 +20,6 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def _enriched(spark, tables_dir, name, when=None) -> DataFrame:
-    raw, business = _t(spark, tables_dir, name, "business")
-    return enrich(name, raw, business, when)
-
-
 # ---------------------------------------------------------------- data quality
 
 def unmatched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,24 +56,22 @@ def category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkins_by_hour_city(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """Visits per city and hour of day in a year (hour known)."""
-    return activity.checkins_by_hour_city(_enriched(spark, tables_dir, "checkin", period(year)))
+    return activity.checkins_by_hour_city(*_t(spark, tables_dir, "checkin", "business"), year)
 
 
 def checkins_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per city, ISO weekday and hour over the whole history."""
-    return activity.checkins_weekday_hour(_enriched(spark, tables_dir, "checkin"))
+    return activity.checkins_weekday_hour(*_t(spark, tables_dir, "checkin", "business"))
 
 
 def category_month_activity(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """Extract rows per month and category of a year, one count per entity."""
-    p = period(year)
-    return activity.category_month_activity(*[_enriched(spark, tables_dir, n, p)
-                                              for n in ("checkin", "review", "tip")])
+    return activity.category_month_activity(*_t(spark, tables_dir, "checkin", "review", "tip", "business"), year)
 
 
 def top_categories_per_city(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """The five categories with most visits in each city over a year."""
-    return activity.top_categories_per_city(_enriched(spark, tables_dir, "checkin", period(year)))
+    return activity.top_categories_per_city(*_t(spark, tables_dir, "checkin", "business"), year)
 
 
 def business_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,12 +86,12 @@ def stars_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_votes_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews and summed useful, funny and cool votes per year and category."""
-    return activity.review_votes_by_category(_enriched(spark, tables_dir, "review"))
+    return activity.review_votes_by_category(*_t(spark, tables_dir, "review", "business"))
 
 
 def busiest_days_per_city(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """The three days with most visits in each city over a year."""
-    return activity.busiest_days_per_city(_enriched(spark, tables_dir, "checkin", period(year)))
+    return activity.busiest_days_per_city(*_t(spark, tables_dir, "checkin", "business"), year)
 
 
 def business_rank_in_city(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
@@ -116,10 +107,7 @@ def rolling_7day_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_over_month_category(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """Visits per category and month of a year with the previous month's and the growth."""
-    p = period(year)
-    before = period(f"{p.start.year - 1}-12")
-    wide = span(before.label, p.label)
-    return activity.month_over_month_category(_enriched(spark, tables_dir, "checkin", wide), p)
+    return activity.month_over_month_category(*_t(spark, tables_dir, "checkin", "business"), year)
 
 
 def business_first_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +122,7 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_category_rollup(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """Visits of a year per city and category, per city, and in total."""
-    return activity.city_category_rollup(_enriched(spark, tables_dir, "checkin", period(year)))
+    return activity.city_category_rollup(*_t(spark, tables_dir, "checkin", "business"), year)
 
 
 def hour_pivot_by_business(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
@@ -159,4 +147,4 @@ def tip_compliments_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_by_category(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """The ten most frequent review words per category in a year."""
-    return activity.top_words_by_category(_enriched(spark, tables_dir, "review", period(year)))
+    return activity.top_words_by_category(*_t(spark, tables_dir, "review", "business"), year)

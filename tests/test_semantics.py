@@ -17,6 +17,7 @@ from activity_lake.entities import RAW_SCHEMAS
 from activity_lake.functions.periods import period
 from activity_lake.functions.times import event_day, event_hour, event_time
 from activity_lake.operators.enrich import enrich, split_categories
+from activity_lake.operators.skew import hot_keys
 from activity_lake.plans.pipelines import build_extract, load_daily, load_period
 from activity_lake.sources.daily_store import read_period
 from activity_lake.sources.extracts import read_extract, write_extract
@@ -240,19 +241,16 @@ def test_salted_join_gives_the_same_bag(spark, dataset, name):
     tables = data_dir(dataset)
     raw, business = read_table(spark, tables, name), read_table(spark, tables, "business")
     plain = Counter(map(tuple, enrich(name, raw, business).collect()))
-    # A low share and a full sample make many keys hot, so most rows take the salted path.
-    salted = Counter(map(tuple, enrich(name, raw, business, salt_buckets=8, hot_share=0.001,
-                                       sample_fraction=1.0).collect()))
+    # A low share makes many keys hot, so most rows take the salted path.
+    salted = Counter(map(tuple, enrich(name, raw, business, salt_buckets=8, hot_share=0.001).collect()))
     assert salted == plain
 
 
 def test_hot_keys_finds_a_dominant_key(spark):
-    from activity_lake.operators.skew import hot_keys
-
     rows = spark.range(0, 20000).select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
                                         .otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
                                         .alias("business_id"))
-    assert [r.business_id for r in hot_keys(rows, "business_id", fraction=0.2).collect()] == ["hot"]
+    assert hot_keys(rows, "business_id") == ["hot"]
 
 
 def test_failed_load_leaves_store_and_rerun_restores_it(spark, raw, scratch):
@@ -269,3 +267,13 @@ def test_failed_load_leaves_store_and_rerun_restores_it(spark, raw, scratch):
     assert Counter(map(tuple, read_period(spark, scratch, "checkin").collect())) == good
     load_daily(spark, scratch, "checkin", raw["checkin"], raw["business"], "2017-01")
     assert Counter(map(tuple, read_period(spark, scratch, "checkin").collect())) == good
+
+
+def test_hot_key_packed_in_few_rows_is_found(spark):
+    """A business with a tenth of all visits in three of 2,000 rows."""
+    one, many = "2018-01-01 10:00:00", ", ".join(["2018-01-01 10:00:00"] * 75)
+    rows = spark.createDataFrame([(f"b{i}", one) for i in range(1997)] + [("hot", many)] * 3 + [("none", None)],
+                                 "business_id string, date string")
+    visits = F.when(F.col("date").isNotNull(), F.size(F.split("date", ", "))).otherwise(0)
+    assert hot_keys(rows, "business_id", visits) == ["hot"]
+    assert hot_keys(rows.limit(0), "business_id", visits) == []
