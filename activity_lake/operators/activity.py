@@ -207,6 +207,22 @@ def user_activity(review: DataFrame, tip: DataFrame) -> DataFrame:
     return u.select("user_id", "reviews", "tips", mean.alias("mean_stars"), "first_date", "last_date")
 
 
+def user_retention(review: DataFrame, tip: DataFrame) -> DataFrame:
+    """Of the users first active in a month, how many are active in each month from then on.
+
+    A user's months are gathered once; their number is bounded by the calendar.
+    """
+    active = review.select("user_id", "date").unionByName(tip.select("user_id", "date"))
+    months = active.select("user_id", F.trunc(event_day("date"), "month").alias("month")).where("month IS NOT NULL")
+    users = months.groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    cohorts = users.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    after = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = cohorts.groupBy("cohort", after.cast("int").alias("months_after")).agg(F.count("*").alias("active_users"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_users", size)
+            .select("cohort", "months_after", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("share")))
+
+
 def city_category_rollup(checkin: DataFrame, business: DataFrame, when: str | Period) -> DataFrame:
     """Extract rows per city and category, per city, and in total."""
     per = per_category(counted_events("checkin", checkin, business, ["city", "categories"], when), ["city"], ["visits"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.config import lake_root, tune
-from activity_lake.operators import approx, geo, graph, models, text_mining
+from activity_lake.operators import approx, geo, graph, models, ratings, text_mining
 from activity_lake.sources.raw import read_table
 
 
@@ -63,6 +63,11 @@ def kmeans_business_locations(spark: SparkSession, tables_dir: str) -> DataFrame
     return geo.kmeans_locations(_t(spark, tables_dir, "business"))
 
 
+def fair_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review stars per business, corrected for how generous or harsh its reviewers are elsewhere."""
+    return ratings.fair_ratings(_t(spark, tables_dir, "review"))
+
+
 def review_stars_model(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Predicted stars for held-out reviews from a text regression model (saved for reuse)."""
     r = root or lake_root(spark, tables_dir)

@@ -39,3 +39,24 @@ ENRICH_REVIEWS_AS_OF = (
     f"CASE WHEN m.op = 'upsert' THEN m.stars END AS stars, "
     f"CASE WHEN m.op = 'upsert' THEN m.is_open END AS is_open "
     f"FROM r LEFT JOIN m ON r.rid = m.rid")
+
+
+def _spelled(labels: str) -> str:
+    return (f"SELECT lower(label) AS k, label FROM (SELECT label, count(*) AS n FROM ({labels}) GROUP BY label) "
+            "QUALIFY row_number() OVER (PARTITION BY lower(label) ORDER BY n DESC, label) = 1")
+
+
+_CITIES = "SELECT trim(city, ' ') AS label FROM business WHERE city IS NOT NULL"
+_ITEMS = "SELECT business_id, trim(i, ' ') AS label FROM (SELECT business_id, unnest(string_split(categories, ',')) AS i FROM {source}) WHERE trim(i, ' ') <> ''"
+_VALUES = "name, address, city, state, postal_code, latitude, longitude, stars, review_count, is_open, categories"
+CLEAN_BUSINESS_LISTING = (
+    "WITH rows AS (SELECT * FROM business QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY review_count DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _VALUES.split(", ")) + ") = 1), "
+    f"cities AS ({_spelled(_CITIES)}), items AS ({_spelled(_ITEMS.format(source='business'))}), "
+    f"lists AS (SELECT business_id, string_agg(DISTINCT i.label, ', ' ORDER BY i.label) AS categories "
+    f"FROM ({_ITEMS.format(source='rows')}) r JOIN items i ON lower(r.label) = i.k GROUP BY business_id) "
+    "SELECT r.business_id, name, address, c.label AS city, state, postal_code, "
+    "CASE WHEN latitude = 0 AND longitude = 0 THEN NULL ELSE latitude END AS latitude, "
+    "CASE WHEN latitude = 0 AND longitude = 0 THEN NULL ELSE longitude END AS longitude, "
+    "stars, review_count, is_open, l.categories FROM rows r LEFT JOIN cities c ON lower(trim(r.city, ' ')) = c.k "
+    "LEFT JOIN lists l ON r.business_id = l.business_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.config import tune
-from activity_lake.operators import activity, quality
+from activity_lake.operators import activity, layers, quality
 from activity_lake.sources.raw import read_table
 
 YEAR = "2017"
@@ -52,6 +52,11 @@ def category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.category_values(*_t(spark, tables_dir, "business"))
 
 
+def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business and live day: visits in the batch and live layers, and how many match."""
+    return layers.reconcile_layers(*_t(spark, tables_dir, "checkin", "live_checkin"))
+
+
 # ---------------------------------------------------------------- activity
 
 def checkins_by_hour_city(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
@@ -120,6 +125,11 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_activity(*_t(spark, tables_dir, "review", "tip"))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first active in a month, how many are active in each later month."""
+    return activity.user_retention(*_t(spark, tables_dir, "review", "tip"))
+
+
 def city_category_rollup(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """Visits of a year per city and category, per city, and in total."""
     return activity.city_category_rollup(*_t(spark, tables_dir, "checkin", "business"), year)

@@ -160,3 +160,25 @@ TOP_WORDS_BY_CATEGORY = (
     f"SELECT category, word, count(*) AS occurrences FROM (SELECT categories AS category, "
     f"unnest(regexp_extract_all(lower(review_text), {_WORD})) AS word FROM ({split('review', _Y0, _Y1)})) "
     f"GROUP BY ALL)) WHERE rank <= 10")
+
+USER_RETENTION = (
+    f"WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', {day_of('t')}) AS DATE) AS month FROM ("
+    f"SELECT user_id, date AS t FROM review UNION ALL SELECT user_id, date AS t FROM tip) WHERE {day_of('t')} IS NOT NULL), "
+    "first AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id), "
+    "sizes AS (SELECT cohort, count(*) AS cohort_users FROM first GROUP BY cohort) "
+    "SELECT cohort, datediff('month', cohort, month) AS months_after, cohort_users, count(*) AS active_users, "
+    "count(*) / cohort_users AS share FROM active JOIN first USING (user_id) JOIN sizes USING (cohort) "
+    "GROUP BY cohort, month, cohort_users")
+
+_LAYER = "SELECT business_id, {day} AS date, {hour} AS hour, '{layer}' AS layer FROM ({source})"
+RECONCILE_LAYERS = (
+    "WITH live AS (" + _LAYER.format(day=day_of("t"), hour=hour_of("t"), layer="live",
+                                     source="SELECT DISTINCT seq, business_id, date AS t FROM live_checkin") + "), "
+    "visits AS (SELECT * FROM live UNION ALL "
+    + _LAYER.format(day=day_of("t"), hour=hour_of("t"), layer="batch", source=_EVENTS["checkin"]) + "), "
+    "hours AS (SELECT business_id, date, hour, count(*) FILTER (WHERE layer = 'batch') AS b, "
+    "count(*) FILTER (WHERE layer = 'live') AS l FROM visits WHERE business_id IS NOT NULL AND date BETWEEN "
+    "(SELECT min(date) FROM live WHERE business_id IS NOT NULL) AND (SELECT max(date) FROM live WHERE business_id IS NOT NULL) "
+    "GROUP BY ALL) "
+    "SELECT business_id, date, sum(b) AS batch_visits, sum(l) AS live_visits, sum(least(b, l)) AS matched "
+    "FROM hours GROUP BY business_id, date")

@@ -11,6 +11,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from activity_lake.operators import versions
 from activity_lake.plans import changes, changes_sql
@@ -20,11 +21,11 @@ from tests.conftest import assert_same_bag, data_dir
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", ["business_upsert", "business_history", "enrich_reviews_as_of"])
+@pytest.mark.parametrize("name", ["business_upsert", "business_history", "enrich_reviews_as_of", "clean_business_listing"])
 def test_listing_jobs_match_expected_sql(spark, dataset, name, scratch):
     tables = data_dir(dataset)
     job = getattr(changes, name)
-    df = job(spark, tables, root=scratch) if name == "business_upsert" else job(spark, tables)
+    df = job(spark, tables, root=scratch) if name in ("business_upsert", "clean_business_listing") else job(spark, tables)
     assert_same_bag(df, tables, getattr(changes_sql, name.upper()))
 
 
@@ -247,3 +248,38 @@ def test_json_records_with_trailing_content_are_bad(spark):
     rows = [(f"checkin/2018-11-01/checkin-a.json", i, r) for i, r in enumerate(records)]
     got = classify_json(spark.createDataFrame(rows, "file_name string, line_no long, record string")).collect()
     assert {r.line_no for r in got if r.reason is None} == {0, 5}
+
+
+def test_cleaning_a_clean_listing_changes_nothing(spark):
+    from activity_lake.operators.listing import clean_listing
+
+    once = clean_listing(read_table(spark, data_dir("odd"), "business"))
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, clean_listing(once).collect()))
+
+
+def test_feed_files_load_into_the_store(spark, scratch):
+    # Deliveries made up for the test: a review sent twice, packed visits, an unknown business, a bad record.
+    import os
+
+    def tables(name, records):
+        folder = os.path.join(scratch, name)
+        spark.createDataFrame(records, "file_name string, line_no long, record string").write.parquet(f"{folder}/feed_lines.parquet")
+        read_table(spark, data_dir("odd"), "business").where("business_id IS NOT NULL").limit(1).select(
+            "*").withColumn("business_id", F.lit("b1")).write.parquet(f"{folder}/business.parquet")
+        return folder
+
+    review = '{"review_id": "r1", "user_id": "u", "business_id": "b1", "stars": %d, "date": "%s"}'
+    first = tables("first", [
+        ("review/2018-11-01/review-a.json", 1, review % (1, "2018-10-30 09:00:00")),
+        ("checkin/2018-11-01/checkin-a.json", 1, '{"business_id": "none", "date": "2018-11-01 10:00:00, junk, 2018-11-02"}'),
+        ("checkin/2018-11-01/checkin-a.json", 2, "<html>")])
+    second = tables("second", [("review/2018-11-03/review-b.json", 1, review % (5, "2018-10-31 08:00:00"))])
+    store = os.path.join(scratch, "lake")
+    rows = lambda df: sorted((r.entity, str(r.date), r.hour, r.stars, r.city is not None or r.name is not None) for r in df.collect())
+    visits = [("checkin", "2018-11-01", 10, None, False), ("checkin", "2018-11-02", 0, None, False)]
+    before = [*visits, ("review", "2018-10-30", 9, 1.0, True)]
+    after = [*visits, ("review", "2018-10-31", 8, 5.0, True)]
+    assert rows(changes.load_feed_files(spark, first, root=store)) == before
+    assert rows(changes.load_feed_files(spark, first, root=store)) == before
+    assert rows(changes.load_feed_files(spark, second, root=store)) == after
+    assert rows(changes.load_feed_files(spark, first, root=store)) == after  # the older version stays replaced

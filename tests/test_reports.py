@@ -15,6 +15,7 @@ NAMES = [
     "rolling_7day_checkins", "month_over_month_category", "business_first_last_activity",
     "user_activity", "city_category_rollup", "hour_pivot_by_business", "geo_grid_density",
     "review_length_by_stars", "tip_compliments_by_hour", "top_words_by_category",
+    "user_retention", "reconcile_layers",
 ]
 
 
