@@ -23,8 +23,8 @@ class Kind:
     """A kind of personal data.
 
     ``needs`` is a character that every match holds. A proposed span that fails
-    its check is searched once more with ``strict``, which finds a number written
-    in a usual layout next to other digits. ``words`` before a span raise its
+    its check is searched once more with ``strict``, which finds all numbers written
+    in a usual layout next to each other or to other digits. ``words`` before a span raise its
     score from ``base`` by 0.3; spans under MIN_SCORE are dropped.
     """
 
@@ -89,12 +89,13 @@ def _near(gap: Column) -> Column:
     return F.lower(F.right(gap, F.lit(_CONTEXT)))
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of a pattern with their start and the text just before them.
 
-    The list grows in chunks, so that long lists aren't copied for each element.
+    With ``group`` 1 the pattern is a lookahead around that group, so matches may
+    overlap; none may start the text. The list grows in chunks, so that long lists aren't copied for each element.
     """
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.split(text, pattern)
     zero = F.expr(f"named_struct('at', 0, 'done', cast(array() as array<array<{_MATCH}>>), 'last', cast(array() as array<{_MATCH}>))")
 
     def step(acc: Column, pair: Column) -> Column:
@@ -102,7 +103,7 @@ def _matches(text: Column, pattern: str) -> Column:
         item = F.array(F.struct(start.alias("start"), pair["match"].alias("match"),
                                 _near(pair["gap"]).alias("before")))
         full = F.size(acc["last"]) >= _CHUNK
-        return F.struct((start + F.char_length(pair["match"])).alias("at"),
+        return F.struct((start if group else start + F.char_length(pair["match"])).alias("at"),
                         F.when(full, F.concat(acc["done"], F.array(acc["last"]))).otherwise(acc["done"]).alias("done"),
                         F.when(full, item).otherwise(F.concat(acc["last"], item)).alias("last"))
 
@@ -110,6 +111,15 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, zero, step, lambda acc: F.flatten(F.concat(acc["done"], F.array(acc["last"]))))
 
 
+def _parts(match: Column, kind: Kind) -> Column:
+    """Confirmed numbers within a match that failed as a whole; their starts count from 1.
+
+    Every start is tried, as a few digits before a number can shift its groups.
+    """
+    found = _matches(F.concat(F.lit(" "), match), f"(?=({kind.strict}))", 1)
+    return F.filter(found, lambda p: _confirmed(kind.name, p["match"]))
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> tuple[Column, Column]:
     """(confirmed spans, spans found by the second search) of one kind."""
     def span(m: Column, start: Column, match: Column) -> Column:
@@ -123,11 +133,9 @@ def _spans(text: Column, kind: Kind, rank: int) -> tuple[Column, Column]:
     good = F.transform(F.filter(matches, lambda m: _confirmed(kind.name, m["match"])), lambda m: span(m, m["start"], m["match"]))
     if not kind.strict:
         return good, none
-    again = F.transform(F.filter(matches, lambda m: ~_confirmed(kind.name, m["match"])), lambda m: F.struct(
-        m["start"].alias("start"), m["before"].alias("before"), m["match"].alias("match"),
-        F.regexp_extract(m["match"], kind.strict, 0).alias("part")))
-    again = F.filter(again, lambda m: (m["part"] != "") & _confirmed(kind.name, m["part"]))
-    return good, F.transform(again, lambda m: span(m, m["start"] + F.instr(m["match"], m["part"]) - 1, m["part"]))
+    again = F.filter(matches, lambda m: ~_confirmed(kind.name, m["match"]) & m["match"].rlike(kind.strict))
+    return good, F.flatten(F.transform(again, lambda m: F.transform(
+        _parts(m["match"], kind), lambda p: span(m, m["start"] + p["start"] - 1, p["match"]))))
 
 
 def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -165,6 +173,28 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         _written(F.col("_spans")).alias("spans"), F.col("_spans.score").alias("scores"))
 
 
+def _masked_parts(match: Column, kind: Kind, label: Column) -> Column:
+    """A match with the numbers found in it replaced; those that overlap get one label.
+
+    Such matches are ASCII, and cutting bytes doesn't count characters from the start.
+    """
+    def end(part: Column) -> Column:
+        return F.coalesce(part["start"] + F.char_length(part["match"]), F.lit(1))
+
+    def cut(m: Column) -> Column:
+        def piece(part: Column, i: Column) -> Column:
+            last = end(F.get(m["parts"], i - 1))
+            between = F.substring(m["bytes"], last, part["start"] - last).cast("string")
+            return F.when(part["start"] < last, "").otherwise(F.concat(between, label))
+
+        rest = F.substring(m["bytes"], end(F.get(m["parts"], F.size(m["parts"]) - 1)), F.octet_length(m["bytes"]))
+        return F.concat(F.array_join(F.transform(m["parts"], piece), ""), rest.cast("string"))
+
+    # An array of one element, so that the parts are searched once and not for each of them.
+    once = F.array(F.struct(_parts(match, kind).alias("parts"), match.cast("binary").alias("bytes")))
+    return F.get(F.transform(once, cut), F.lit(0))
+
+
 def _masked(text: Column, kind: Kind) -> Column:
     """The text with the spans of one kind replaced by its name in angle brackets."""
     label = F.lit(f"<{kind.name.upper()}>")
@@ -174,8 +204,7 @@ def _masked(text: Column, kind: Kind) -> Column:
         sure = F.lit(True) if kind.base >= MIN_SCORE else _near(gap).rlike(kind.words)
         out = F.when(_confirmed(kind.name, match) & sure, label)
         if kind.strict:
-            part = F.regexp_extract(match, kind.strict, 0)
-            out = out.when((part != "") & _confirmed(kind.name, part), F.replace(match, part, label))
+            out = out.when(match.rlike(kind.strict), _masked_parts(match, kind, label))
         return F.concat(gap, out.otherwise(match))
 
     pieces = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), piece)
