@@ -17,6 +17,30 @@ from pyspark.sql import functions as F
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 
+#: Countries by the length of their account numbers.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers, in one piece or in groups of four.
+
+    A number ends where its country's numbers end, so a word or number after it
+    stays outside. Others can have any length up to the next such number.
+    """
+    def exact(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[A-Z0-9]{{{length - 4}}}|(?:\x20[A-Z0-9]{{4}}){{{groups}}}{last})"
+
+    known = f"(?:{'|'.join(exact(*x) for x in _IBAN_LENGTHS.items())})(?![A-Za-z0-9])"
+    other = rf"[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|(?:\x20(?!{known})[A-Z0-9]{{4}}){{2,7}}(?:\x20[A-Z0-9]{{1,3}})?)(?![A-Za-z0-9])"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -43,8 +67,7 @@ KINDS = (
          r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|tel|call|mobile|fax", "+",
          r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){2,4}(?![0-9])"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
-         "iban|account|bank"),
+    Kind("iban", _iban_pattern(), "iban|account|bank"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "ssn|social security|national id|tax id", "-", "", 0.3),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
