@@ -22,23 +22,26 @@ _SILENT = frozenset("script style noscript template title svg textarea select op
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var".split())
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
-#: Words in class and id names that mark boilerplate.
-_MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|replies"
+#: Words in class and id names that mark boilerplate, unless the name says that an element has or lacks such a part.
+_MARKS = re.compile(r"(?:^|[\s_-])" + "".join(rf"(?<!^{w}[_-])(?<![\s_-]{w}[_-])" for w in ("has", "with", "no")) + r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|replies"
                     r"|disqus|cookies?|consent|notice|newsletter|subscribe|related|share|social|login|popup|modal)(?:$|[\s_-])", re.I)
 #: How the signs of a block add up; above 0 leans to content.
 ASIDE, MARKED, ARTICLE, LINKS, FULL_LENGTH, START = -6.0, -6.0, 2.0, -3.0, 2.0, -0.5
 _LETTERS_FOR_FULL = 160
+#: A wrapper of the content has more than this many times the letters of the plain text beside it.
+BESIDE_WRAPPER = 4
 NEIGHBOURS, SIBLINGS = 0.4, 0.6
 
 
 class _Blocks(HTMLParser):
-    """Collects [text parts, parent element number, lean of the surroundings, letters in links] per block."""
+    """Collects [text parts, element number, letters in links] per block, and what each element says about its text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, float, bool]] = [("", 0, START, False)]  # tag, number, lean, inside an article
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, inside an article
+        self.elements: list[tuple[str, int, float, float]] = [("", 0, START, 0.0)]  # tag, parent, lean, lean unless it wraps the content
         self.blocks: list[list] = []
-        self.silent = self.links = self.seen = 0
+        self.silent = self.links = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -50,21 +53,24 @@ class _Blocks(HTMLParser):
             self.fresh = True
             if any(t[0] == "p" for t in self.open):
                 self.handle_endtag("p")
-        _, number, lean, article = self.open[-1]
+        _, number, article = self.open[-1]
         if tag in _SILENT:
             self.silent += 1
         elif tag == "a":
             self.links += 1
         elif tag not in _INLINE:
-            self.seen += 1
-            number = self.seen
+            lean = unless_wrapper = 0.0
             if tag in ("article", "main"):
-                lean, article = lean + ARTICLE * (not article), True
+                lean, article = ARTICLE * (not article), True
+            elif tag == "form":
+                unless_wrapper = ASIDE
             elif tag in _ASIDE or tag == "header" and not article:
-                lean += ASIDE
+                lean = ASIDE
             if any(k in ("class", "id", "role") and v and _MARKS.search(v) for k, v in attrs) and tag not in ("html", "body"):
-                lean += MARKED
-        self.open.append((tag, number, lean, article))
+                unless_wrapper += MARKED
+            self.elements.append((tag, number, lean, unless_wrapper))
+            number = len(self.elements) - 1
+        self.open.append((tag, number, article))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -83,12 +89,35 @@ class _Blocks(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            inside = next((t for t in reversed(self.open) if t[0] not in _INLINE))
-            parent = self.open[self.open.index(inside) - 1][1] if inside[1] else 0
-            self.blocks.append([[], parent, inside[2], 0])
+            self.blocks.append([[], self.open[-1][1], 0])
             self.fresh = False
         self.blocks[-1][0].append(data)
-        self.blocks[-1][3] += len(data) * bool(self.links)
+        self.blocks[-1][2] += len(data) * bool(self.links)
+
+
+def surroundings(elements: list[tuple[str, int, float, float]], letters: list[int]) -> list[float]:
+    """Lean of each element's text, from the element and all around it; ``letters`` are those directly in each.
+
+    A form or an element marked as boilerplate says nothing about its text when it
+    wraps the content: it holds most of the text around it, and little or none, and
+    no article, stands beside it without such a sign.
+    """
+    held, plain = letters.copy(), letters.copy()  # without navigation and the like; also without forms and marked elements
+    article = [False] * len(elements)  # has plain text in an article
+    for i in range(len(elements) - 1, 0, -1):
+        tag, parent, lean, sign = elements[i]
+        if lean >= 0:
+            held[parent] += held[i]
+            if not sign:
+                plain[parent] += plain[i]
+                article[parent] |= article[i] or tag == "article" and plain[i] > 0
+    leans, within = [elements[0][2]], [0]  # within: the next element around it that has a sign
+    for i, (_, parent, lean, sign) in enumerate(elements[1:], 1):
+        around = within[parent]
+        wrapper = 2 * held[i] > held[around] and held[i] > BESIDE_WRAPPER * plain[around] and not article[around]
+        leans.append(leans[parent] + lean + sign * (not wrapper))
+        within.append(i if sign or lean < 0 else around)
+    return leans
 
 
 def content_side(leans: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -153,8 +182,12 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = [(" ".join("".join(parts).split()), parent, lean, links) for parts, parent, lean, links in parser.blocks]
-    blocks = [b for b in blocks if b[0]]
+    found = [(" ".join("".join(parts).split()), element, links) for parts, element, links in parser.blocks]
+    letters = [0] * len(parser.elements)
+    for text, element, _ in found:
+        letters[element] += len(text)
+    around = surroundings(parser.elements, letters)
+    blocks = [(text, parser.elements[element][1], around[element], links) for text, element, links in found if text]
     leans = [lean + FULL_LENGTH * min(1.0, len(text) / _LETTERS_FOR_FULL) + LINKS * min(1.0, links / len(text))
              for text, _, lean, links in blocks]
     ties = [(i, i + 1, NEIGHBOURS) for i in range(len(blocks) - 1)]
