@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.llm.tables import materialise
@@ -52,15 +52,19 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _digest(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp): the fingerprint of each row as a signed LONG."""
+    """(doc_id, fp, digest): the fingerprint of each row as a signed LONG, and a hash of its exact text."""
     @F.pandas_udf("long")
     def fp(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             values = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
             yield pd.Series(values.view(np.int64))
 
-    return docs.select(F.col(id_col).alias("doc_id"), fp(F.col(text_col)).alias("fp"))
+    return docs.select(F.col(id_col).alias("doc_id"), fp(F.col(text_col)).alias("fp"), _digest(text_col).alias("digest"))
 
 
 def close_pairs(values: DataFrame) -> DataFrame:
@@ -88,6 +92,13 @@ def close_pairs(values: DataFrame) -> DataFrame:
     return pairs.union(links).distinct()
 
 
+def _with_component(classes: DataFrame) -> DataFrame:
+    """Distinct fingerprints ``fp`` with the label of the group that their links connect."""
+    links = materialise(close_pairs(classes.select("fp")), "links")
+    labels = connected_components(links).toDF("fp", "component")
+    return classes.join(labels, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -98,9 +109,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marked = materialise(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    links = materialise(close_pairs(classes.select("fp")), "links")
-    labels = connected_components(links).toDF("fp", "component")
-    named = classes.join(labels, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = _with_component(classes)
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (marked.join(named.join(least, "component").select("fp", "component_id"), "fp")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
@@ -109,9 +118,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """``docs`` with one document of each group, the one with the least id, all columns unchanged.
 
-    Of rows that share that id one stays.
+    A NULL id loses to any other; of different texts with the same id the one with
+    the least hash stays. Every group keeps a row, whatever its ids are.
     """
-    kept = (near_duplicates(docs, id_col, text_col, shingle_words).where("doc_id <=> component_id")
-            .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")).distinct())
-    return (docs.withColumn("_key", F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-            .join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key"))
+    marked = materialise(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")).alias("first")
+    kept = (_with_component(marked.groupBy("fp").agg(first)).groupBy("component").agg(F.min("first").alias("first"))
+            .select(F.concat_ws(" ", F.col("first.digest").cast("string"), F.col("first.doc_id").cast("string")).alias("_entry")))
+    return (docs.withColumn("_entry", F.concat_ws(" ", _digest(text_col).cast("string"), F.col(id_col).cast("string")))
+            .join(kept, "_entry", "left_semi").dropDuplicates(["_entry"]).drop("_entry"))
