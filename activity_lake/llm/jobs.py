@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_lake.llm import bpe, exact_dedup, html_text, packing, pii, quality_model, quality_rules, simhash, toxicity, warc
+from activity_lake.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    packing,
+    pii,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +90,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page as its archived record tells it."""
     return warc.archive_and_read_back(_table(spark, tables_dir, "pages")).drop("url")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left."""
+    cut = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["n"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.coalesce(F.sha2("kept", 256), "text_sha256").alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its leading whitened components."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
