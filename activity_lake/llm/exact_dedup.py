@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activity_lake.llm.tables import materialise, shared_path
+from activity_lake.llm.tables import materialise, shared_path, unused
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 
@@ -100,8 +100,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
+    entry = unused(docs, "_entry")
     groups = duplicate_groups(docs, id_col, text_col)
-    kept = groups.where("kept").select(F.concat_ws(" ", "text_sha256", F.col("doc_id").cast("string")).alias("_entry"))
+    kept = groups.where("kept").select(F.concat_ws(" ", "text_sha256", F.col("doc_id").cast("string")).alias(entry))
     digest = F.sha2(normalised(F.col(text_col)), 256)
-    return (docs.withColumn("_entry", F.concat_ws(" ", digest, F.col(id_col).cast("string")))
-            .join(kept, "_entry", "left_semi").dropDuplicates(["_entry"]).drop("_entry"))
+    return (docs.withColumn(entry, F.concat_ws(" ", digest, F.col(id_col).cast("string")))
+            .join(kept, entry, "left_semi").dropDuplicates([entry]).drop(entry))

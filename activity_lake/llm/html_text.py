@@ -1,16 +1,17 @@
 """Main text of web pages by a minimum cut between content and boilerplate.
 
 A page is cut into blocks of text. What surrounds a block (its elements and
-their class names), its links and its length say how much it looks like content;
-that is its capacity to one of the two terminals. Neighbouring blocks, and blocks
-next to each other in one parent element, are tied by smoothness edges. The
-minimum cut labels all blocks of a page at once.
+their class names), its links and how much plain text stands beside it in one
+parent element say how much it looks like content; that is its capacity to one
+of the two terminals. Neighbouring blocks, and blocks next to each other in one
+parent element, are tied by smoothness edges, the less the more they differ in
+links. The minimum cut labels all blocks of a page at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,6 +43,7 @@ class _Blocks(HTMLParser):
         self.elements: list[tuple[str, int, float, float]] = [("", 0, START, 0.0)]  # tag, parent, lean, lean unless it wraps the content
         self.blocks: list[list] = []
         self.silent = self.links = 0
+        self.depth: Counter[str] = Counter()  # open elements by tag
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -51,7 +53,7 @@ class _Blocks(HTMLParser):
             return
         if tag not in _INLINE:
             self.fresh = True
-            if any(t[0] == "p" for t in self.open):
+            if self.depth["p"]:
                 self.handle_endtag("p")
         _, number, article = self.open[-1]
         if tag in _SILENT:
@@ -71,14 +73,15 @@ class _Blocks(HTMLParser):
             self.elements.append((tag, number, lean, unless_wrapper))
             number = len(self.elements) - 1
         self.open.append((tag, number, article))
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                for t, *_ in self.open[i:]:
-                    self.silent -= t in _SILENT
-                    self.links -= t == "a"
-                del self.open[i:]
+        while self.depth[tag]:
+            closed = self.open.pop()[0]
+            self.depth[closed] -= 1
+            self.silent -= closed in _SILENT
+            self.links -= closed == "a"
+            if closed == tag:
                 break
         if tag not in _INLINE:
             self.fresh = True
@@ -188,19 +191,30 @@ def main_text(html: str | None) -> str:
         letters[element] += len(text)
     around = surroundings(parser.elements, letters)
     blocks = [(text, parser.elements[element][1], around[element], links) for text, element, links in found if text]
-    leans = [lean + FULL_LENGTH * min(1.0, len(text) / _LETTERS_FOR_FULL) + LINKS * min(1.0, links / len(text))
-             for text, _, lean, links in blocks]
-    ties = [(i, i + 1, NEIGHBOURS) for i in range(len(blocks) - 1)]
+    # Short lines side by side weigh as much as a paragraph, and so does whatever makes up most of a page.
+    beside: Counter[int] = Counter()
+    for text, parent, lean, links in blocks:
+        beside[parent] += max(0, len(text) - links) * (lean >= START)
+    full = min(_LETTERS_FOR_FULL, max(1, sum(beside.values()) // 2))
+    around_parent = lambda parent: beside[parser.elements[parent][1]] if parent else 0  # for lists and the like
+    leans = [lean + FULL_LENGTH * min(1.0, max(len(text), beside[parent], around_parent(parent)) / full) + LINKS * min(1.0, links / len(text))
+             for text, parent, lean, links in blocks]
+    linked = [min(1.0, links / len(text)) for text, _, _, links in blocks]
+    tie = lambda i, j, strength: (i, j, strength * (1 - abs(linked[i] - linked[j])))  # links and plain text aren't alike
+    ties = [tie(i, i + 1, NEIGHBOURS) for i in range(len(blocks) - 1)]
     last: dict[int, int] = {}
     for i, (_, parent, _, _) in enumerate(blocks):
         if parent in last:
-            ties.append((last[parent], i, SIBLINGS))
+            ties.append(tie(last[parent], i, SIBLINGS))
         last[parent] = i
     return " ".join(b[0] for b, keep in zip(blocks, content_side(leans, ties)) if keep)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``pages`` without the html column, with ``text`` and ``n_chars``; NULL and empty pages give an empty text."""
+    """``pages`` without the html column, with ``text`` and ``n_chars``; NULL and empty pages give an empty text.
+
+    Repeated rows and NULL ids stay; input columns named ``text`` or ``n_chars`` are replaced.
+    """
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for html in batches:

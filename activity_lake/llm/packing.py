@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,29 @@ def load_encoder(tokenizer_dir: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class Encoder:
+    """Token ids of whole texts.
+
+    The fast encoder gives up on white space of about a million characters in a
+    row; such a text goes to the slower library that the vocabulary comes from.
+    """
+
+    def __init__(self, tokenizer_dir: str):
+        self.folder = tokenizer_dir
+        self.fast = load_encoder(tokenizer_dir)
+        self.patient: tokenizers.Tokenizer | None = None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            if self.patient is None:
+                self.patient = tokenizers.Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+                self.patient.no_truncation()
+                self.patient.no_padding()
+            return self.patient.encode(text, add_special_tokens=False).ids
+
+
 def cut(ids: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int, int]]:
     """Full windows and the remainder of a document as (start, length, crc32 of the ids, tokens of the document)."""
     data = ids.astype("<u4")
@@ -94,11 +118,11 @@ def pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col
     """Pieces of each document: its token ids and a closing ``end_id``, cut into full windows and a remainder."""
     @F.pandas_udf(f"array<struct<{_PIECE.replace(' ', ':').replace(',:', ',')}>>")
     def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = load_encoder(tokenizer_dir)
+        encoder = Encoder(tokenizer_dir)
         for texts in batches:
             out = []
             for text in texts:
-                ids = encoder.encode(text or "", allowed_special="all")
+                ids = encoder.encode(text or "")
                 out.append([dict(zip(("start", "length", "ids_crc32", "doc_tokens"), p)) for p in cut(np.array([*ids, end_id]))])
             yield pd.Series(out)
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activity_lake.llm.tables import materialise
+from activity_lake.llm.tables import materialise, unused
 from activity_lake.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -121,9 +121,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A NULL id loses to any other; of different texts with the same id the one with
     the least hash stays. Every group keeps a row, whatever its ids are.
     """
+    entry = unused(docs, "_entry")
     marked = materialise(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")).alias("first")
     kept = (_with_component(marked.groupBy("fp").agg(first)).groupBy("component").agg(F.min("first").alias("first"))
-            .select(F.concat_ws(" ", F.col("first.digest").cast("string"), F.col("first.doc_id").cast("string")).alias("_entry")))
-    return (docs.withColumn("_entry", F.concat_ws(" ", _digest(text_col).cast("string"), F.col(id_col).cast("string")))
-            .join(kept, "_entry", "left_semi").dropDuplicates(["_entry"]).drop("_entry"))
+            .select(F.concat_ws(" ", F.col("first.digest").cast("string"), F.col("first.doc_id").cast("string")).alias(entry)))
+    return (docs.withColumn(entry, F.concat_ws(" ", _digest(text_col).cast("string"), F.col(id_col).cast("string")))
+            .join(kept, entry, "left_semi").dropDuplicates([entry]).drop(entry))

@@ -47,6 +47,14 @@ def discard(*tables: DataFrame) -> None:
         fs.delete(folder, True)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str) -> DataFrame:
     """Inner join of ``rows`` with one row per group, whose column ``size`` counts the group's rows.
 

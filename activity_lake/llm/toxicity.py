@@ -20,18 +20,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activity_lake.llm.tables import materialise
+from activity_lake.llm.tables import materialise, unused
 
 #: At most this many labelled rows, least id hashes first, are used to learn the lexicon and the model.
 TRAINING_ROWS = 20_000
 MIN_SCORE = 0.7
 STEM_LETTERS = range(4, 9)
+#: Shorter terms have too many ordinary words one edit away: with four letters, held-out errors rise from 1 to 5 in 6,948.
 MIN_FUZZY_LETTERS = 5
 WINDOW = 6
 QUOTED_SHARE = 0.25
 #: Words that report what someone else said, in the languages of the corpus.
 REPORTING = frozenset("said says called quote quoted word term slur sagte nannte wort zitat dit appelé mot citation dijo llamó palabra cita".split())
-_QUOTES = str.maketrans("", "", "".join(set(map(chr, range(0x2000))) - set('"“”„«»')))
+_QUOTES = '"“”„«»'
 _STRIP = ".,;:!?\"'()[]{}<>“”„«»‘’…-*_"
 #: Least likelihood ratio statistic of a term: chance alone hardly reaches it among a million candidates.
 _MIN_EVIDENCE = 28.0
@@ -101,6 +102,10 @@ class LexiconAutomaton:
         return max((self.form[node] for node, _ in self.members[state] if node in self.form), default=0.0)
 
 
+def _quotation_marks(word: str) -> int:
+    return sum(map(word.count, _QUOTES))
+
+
 def evidence(text: str | None, automaton: LexiconAutomaton) -> tuple[float, float]:
     """(summed weight of all hits, the same per 100 words), hits in quotation counted for less."""
     raw = (text or "").lower().split()
@@ -111,8 +116,8 @@ def evidence(text: str | None, automaton: LexiconAutomaton) -> tuple[float, floa
     for i, word in enumerate(raw):
         if word in toxic:
             before, after = raw[max(0, i - WINDOW):i], raw[i + 1:i + 1 + WINDOW]
-            opened = sum(len(w.translate(_QUOTES)) for w in before) + (word[0] in '"“„«')
-            closed = any(w.translate(_QUOTES) for w in (word[1:], *after))
+            opened = sum(map(_quotation_marks, before)) + (word[0] in _QUOTES)
+            closed = any(map(_quotation_marks, (word[1:], *after)))
             quoted = opened % 2 == 1 and closed or not REPORTING.isdisjoint(w.strip(_STRIP) for w in before[-3:])
             total += toxic[word] * (QUOTED_SHARE if quoted else 1.0)
     return total, 100 * total / len(raw)
@@ -152,7 +157,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Learn lexicon and model from up to ``max_rows`` labelled documents.
 
     Documents that share their longest line count as one text, so a text copied
-    many times does not turn its ordinary words into toxic terms. Without
+    many times does not turn its ordinary words into toxic terms; the one with the
+    least hash stands for them. The sample also bounds the lexicon. Without
     labelled rows, or with one class only, every text scores under a half.
     """
     chosen = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("y")).dropna()
@@ -160,7 +166,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     longest = F.aggregate(F.split("text", "\n"), F.lit(""), lambda a, x: F.when(F.length(x) > F.length(a), x).otherwise(a))
     sample = materialise(
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id").withColumn("line", F.xxhash64(longest)).dropDuplicates(["line"]).select("text", "y"),
+        .join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64(longest).alias("line"))
+        .agg(F.min(F.struct(F.xxhash64("text"), "y", "text")).alias("first")).select("first.text", "first.y"),
         "toxicity-sample")
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("y"), F.lit(0.0))).first()
     clean = n - toxic
@@ -181,7 +188,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return (p > 0.8) & (2 * (part(t, p, F.lit(share)) + part(c, 1 - p, F.lit(1 - share))) > min(_MIN_EVIDENCE, 10 + toxic / 5))
 
     found = {r.term: odds(r.t, r.c) for r in counts(cuts.select("y", F.explode("cut").alias("term")).dropna()).where(marks())
-             .orderBy(F.desc("t"), "term").limit(5000).collect()}
+             .collect()}
     stems = {s: w for s, w in found.items() if not any(s[:k] in found for k in range(STEM_LETTERS[0], len(s)))}
     if not stems:
         return ToxicityModel({}, {}, frozenset(), (math.log(share / (1 - share)), 0.0, 0.0))
@@ -189,7 +196,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     for k in {len(s) for s in stems}:
         begins |= F.substring("word", 1, k).isin([s for s in stems if len(s) == k])
     forms = {r.term: odds(r.t, r.c) for r in counts(words.where(begins & (F.length("word") >= MIN_FUZZY_LETTERS)).withColumnRenamed("word", "term"))
-             .where(marks()).orderBy(F.desc("t"), "term").limit(5000).collect()}
+             .where(marks()).collect()}
 
     plain = LexiconAutomaton({}, forms)
 
@@ -199,25 +206,29 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield w.map(lambda x: plain.weight(x) > 0).astype(bool)
 
     ordinary = words.groupBy("word").agg(F.sum("y").alias("t"), F.sum(1 - F.col("y")).alias("c")).where("c > 0 AND c > t")
-    lookalikes = frozenset(r.word for r in ordinary.where(near("word")).orderBy(F.desc("c"), "word").limit(100_000).collect())
+    lookalikes = frozenset(r.word for r in ordinary.where(near("word")).collect())
     draft = ToxicityModel(stems, forms, lookalikes, (0.0, 0.0, 0.0))
-    seen = _with_evidence(sample, draft, "text").select("y", "_evidence.*").toPandas()
+    seen = _with_evidence(sample, draft, "text").select("y", "evidence.*").toPandas()
     fitted = _logistic(_signals(seen.total.to_numpy(), seen.rate.to_numpy()), seen.y.to_numpy())
     return ToxicityModel(stems, forms, lookalikes, tuple(fitted.tolist()))
 
 
-def _with_evidence(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
+def _with_evidence(docs: DataFrame, model: ToxicityModel, text_col: str, name: str = "evidence") -> DataFrame:
     @F.pandas_udf("total double, rate double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = model.automaton()
         for texts in batches:
             yield pd.DataFrame([evidence(t, automaton) for t in texts], columns=["total", "rate"])
 
-    return docs.withColumn("_evidence", weigh(F.col(text_col)))
+    return docs.withColumn(name, weigh(F.col(text_col)))
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the toxicity score of each text; NULL texts score as empty ones."""
+    """``docs`` with the toxicity score of each text; NULL texts score as empty ones.
+
+    Repeated rows, NULL ids and all columns stay; a column called ``name`` is replaced.
+    """
     a, b, c = model.coefficients
-    z = F.lit(a) + b * F.log1p("_evidence.total") + c * F.log1p("_evidence.rate")
-    return _with_evidence(docs, model, text_col).withColumn(name, 1 / (1 + F.exp(-z))).drop("_evidence")
+    evidence_col = unused(docs, "_evidence")
+    z = F.lit(a) + b * F.log1p(f"{evidence_col}.total") + c * F.log1p(f"{evidence_col}.rate")
+    return _with_evidence(docs, model, text_col, evidence_col).withColumn(name, 1 / (1 + F.exp(-z))).drop(evidence_col)
