@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from activity_lake.llm import exact_dedup, packing, pii, simhash, toxicity
 from activity_lake.llm.jobs import training_labels
-from activity_lake.llm.tables import materialise
+from activity_lake.llm.tables import discard, materialise, unused
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the limit."""
     model = toxicity.learn(docs, training_labels(spark, sf_dir))
-    return toxicity.with_score(docs, model, name="_score").where(f"_score < {toxicity.MIN_SCORE}").drop("_score")
+    score = unused(docs, "_score")
+    return toxicity.with_score(docs, model, name=score).where(F.col(score) < toxicity.MIN_SCORE).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written before the next reads it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents table.
+
+    Each stage's result is written before the next reads it, and deleted once that
+    one is written.
+    """
+    docs, done = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        discard(*done)
+        done = [docs]
     return docs
