@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 # Version of the store and checkpoint layout under a derived lake root. A new
 # layout gets a new folder, so stores and stream checkpoints written by an
 # older layout are never mixed with newer ones.
-LAYOUT_VERSION = "layout4"
+LAYOUT_VERSION = "layout5"
 
 # Settings a job relies on; applied only where the session leaves them unset.
 RECOMMENDED = {

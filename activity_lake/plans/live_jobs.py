@@ -76,6 +76,19 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str, root: str | None
                               f"{r}/live/late_arrivals", f"{r}/checkpoints/late_arrivals")
 
 
+def stream_visit_sessions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Busy spells: runs of live visits to a business less than half an hour apart."""
+    r = _ctx(spark, tables_dir, root)
+    return live.visit_sessions(_stream(spark, tables_dir, "live_checkin"), f"{r}/live/sessions", f"{r}/checkpoints/sessions")
+
+
+def stream_reviews_after_visits(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Reviews that follow a live visit to the same business within a day."""
+    r = _ctx(spark, tables_dir, root)
+    return live.reviews_after_visits(_stream(spark, tables_dir, "live_checkin"), _stream(spark, tables_dir, "review"),
+                                     f"{r}/live/reviews_after_visits", f"{r}/checkpoints/reviews_after_visits")
+
+
 def serving_view_checkins(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Batch check-ins of the loaded months plus live check-ins of days not yet loaded."""
     r = _ctx(spark, tables_dir, root)

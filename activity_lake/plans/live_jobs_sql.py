@@ -39,6 +39,21 @@ STREAM_LATE_ARRIVALS = (
     f"FROM (SELECT arrived_at, {time_of('date')} AS v FROM ({_MESSAGES})) WHERE v IS NOT NULL "
     f"GROUP BY CAST(v AS DATE)")
 
+_TIMELY = (
+    f"SELECT business_id, v FROM (SELECT business_id, arrived_at, {time_of('date')} AS v FROM ({_MESSAGES})) "
+    f"WHERE v IS NOT NULL AND business_id IS NOT NULL AND arrived_at < v + INTERVAL 1 DAY")
+
+STREAM_VISIT_SESSIONS = (
+    f"SELECT business_id, min(v) AS session_start, max(v) AS session_end, count(*) AS visits FROM ("
+    f"SELECT business_id, v, sum(opens) OVER (PARTITION BY business_id ORDER BY v ROWS UNBOUNDED PRECEDING) AS number FROM ("
+    f"SELECT business_id, v, CASE WHEN v < lag(v) OVER (PARTITION BY business_id ORDER BY v) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens "
+    f"FROM ({_TIMELY}))) GROUP BY business_id, number")
+
+STREAM_REVIEWS_AFTER_VISITS = (
+    f"SELECT r.review_id, r.business_id, r.t AS review_time, max(v) AS visit_time "
+    f"FROM (SELECT DISTINCT review_id, business_id, {time_of('date')} AS t FROM review) r "
+    f"JOIN ({_TIMELY}) l ON r.business_id = l.business_id AND v BETWEEN t - INTERVAL 1 DAY AND t GROUP BY ALL")
+
 SERVING_VIEW_CHECKINS = (
     f"WITH b AS (SELECT * FROM ({enriched('checkin', '2015-01-01', '2018-12-01')}) WHERE date IS NOT NULL), "
     f"l AS (SELECT {_PREFIX} FROM ({_LIVE_ENRICHED}) WHERE date IS NOT NULL) "

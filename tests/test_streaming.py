@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import time
 from collections import Counter
@@ -16,6 +17,7 @@ from tests.conftest import assert_same_bag, data_dir
 
 NAMES = ["stream_enrich_checkins", "stream_enrich_reviews", "stream_dedupe_checkins",
          "stream_hourly_checkins", "stream_category_counts", "stream_late_arrivals",
+         "stream_visit_sessions", "stream_reviews_after_visits",
          "serving_view_checkins"]
 
 
@@ -74,6 +76,36 @@ def test_messages_survive_any_delivery_order(spark, scratch):
     assert sorted(r.seq for r in got.collect()) == [1, 3, 5, 6]
 
 
+@pytest.mark.parametrize("job, sql", [
+    (live.visit_sessions, live_jobs_sql.STREAM_VISIT_SESSIONS), (live.late_arrivals, live_jobs_sql.STREAM_LATE_ARRIVALS),
+    (live.reviews_after_visits, live_jobs_sql.STREAM_REVIEWS_AFTER_VISITS)], ids=["sessions", "late", "reviews"])
+def test_deliveries_in_any_order_and_a_restart(spark, scratch, job, sql):
+    """Random thirds of both feeds, read in two runs: the result is that of one batch, and parts are written once."""
+    tables = data_dir("odd")
+    names = ["live_checkin", "review"] if job is live.reviews_after_visits else ["live_checkin"]
+    parts = {n: spark.read.parquet(f"{tables}/{n}.parquet").randomSplit([1.0, 1.0, 1.0], seed=4) for n in names}
+    stamps = {}
+    for run in ((0, 1), (2,)):
+        for i in run:
+            for n in names:
+                parts[n][i].coalesce(1).write.mode("append").parquet(f"{scratch}/landing/{n}")
+        streams = [live.stream_source(spark, n, f"{scratch}/landing/{n}", max_files_per_trigger=1) for n in names]
+        got = job(*streams, f"{scratch}/store", f"{scratch}/ck")
+        files = {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/store/**/*.parquet", recursive=True)}
+        assert stamps.items() <= files.items()
+        stamps = files
+    assert_same_bag(got, tables, sql)
+
+
+def test_copies_far_apart_are_found(spark, scratch):
+    at = lambda day: dt.datetime(2018, 11, day, 12)
+    for day in (1, 20):
+        (spark.createDataFrame([(7, "b", "2018-11-01", at(day))], "seq long, business_id string, date string, arrived_at timestamp_ntz")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/landing"))
+    stream = live.stream_source(spark, "live_checkin", f"{scratch}/landing", max_files_per_trigger=1)
+    assert live.dedupe_messages(stream, f"{scratch}/m", f"{scratch}/ck").count() == 1
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
     for name in ("live_checkin", "business"):
         spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/t/{name}.parquet")
