@@ -84,6 +84,15 @@ FEED_LINES_SCHEMA = T.StructType([
     T.StructField("record", T.StringType()),
 ])
 
+PARTNER_LISTING_SCHEMA = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 RAW_SCHEMAS = {
     "business": BUSINESS_SCHEMA,
     "checkin": CHECKIN_SCHEMA,
@@ -92,6 +101,7 @@ RAW_SCHEMAS = {
     "live_checkin": LIVE_CHECKIN_SCHEMA,
     "business_update": BUSINESS_UPDATE_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
+    "partner_listing": PARTNER_LISTING_SCHEMA,
 }
 
 # The ten columns every enriched event starts with, in output order.

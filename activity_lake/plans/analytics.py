@@ -7,10 +7,12 @@ fitted pipeline under the dataset's lake root for reuse on new reviews.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from activity_lake.config import lake_root, tune
-from activity_lake.operators import approx, geo, graph, models, ratings, text_mining
+from activity_lake.operators import approx, change_points, geo, graph, models, overlap, places, ratings, text_mining
 from activity_lake.sources.raw import read_table
+from activity_lake.sources.versioned import read_latest, write_version
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,6 +60,26 @@ def nearby_competitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.nearby_competitors(_t(spark, tables_dir, "business"))
 
 
+def reviewer_overlap(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Estimated reviewers that every two months share, from a stored summary per day."""
+    store = f"{root or lake_root(spark, tables_dir)}/reviewers_by_day"
+    write_version(spark, overlap.daily_reviewers(_t(spark, tables_dir, "review")), store)
+    return overlap.monthly_overlap(read_latest(spark, store))
+
+
+def visit_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a business's visits changed lastingly, with the mean before and after."""
+    return change_points.visit_change_points(_t(spark, tables_dir, "checkin"))
+
+
+def same_place_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings of the business table and the partner's directory that are one place under several ids."""
+    columns = ["name", "address", "latitude", "longitude"]
+    own = _t(spark, tables_dir, "business").select(F.lit("business").alias("source"), F.col("business_id").alias("id"), *columns)
+    partner = _t(spark, tables_dir, "partner_listing").select(F.lit("partner").alias("source"), F.col("listing_id").cast("string").alias("id"), *columns)
+    return places.same_places(own.unionByName(partner))
+
+
 def kmeans_business_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty k-means clusters of business locations: centre and size."""
     return geo.kmeans_locations(_t(spark, tables_dir, "business"))

@@ -14,7 +14,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("business", "checkin", "review", "tip", "live_checkin", "business_update", "feed_lines")
+TABLES = ("business", "checkin", "review", "tip", "live_checkin", "business_update", "feed_lines",
+          "partner_listing")
 
 
 def data_dir(name: str) -> str:
