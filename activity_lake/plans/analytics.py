@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.config import lake_root, tune
-from activity_lake.operators import approx, change_points, geo, graph, models, overlap, places, ratings, text_mining
+from activity_lake.functions.lists import explode_list
+from activity_lake.operators import approx, change_points, geo, graph, models, overlap, places, ratings, search, text_mining, trust
 from activity_lake.sources.raw import read_table
 from activity_lake.sources.versioned import read_latest, write_version
 
@@ -72,6 +73,19 @@ def visit_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.visit_change_points(_t(spark, tables_dir, "checkin"))
 
 
+def review_search(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The ten reviews that fit each business category's name best, from a stored search index."""
+    store = f"{root or lake_root(spark, tables_dir)}/review_index"
+    search.build_index(_t(spark, tables_dir, "review"), store)
+    phrases = _t(spark, tables_dir, "business").select(explode_list("categories").alias("phrase")).distinct()
+    return search.search(spark, store, phrases)
+
+
+def trusted_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers with the trust they earn by useful votes and by reviewing what trusted reviewers do."""
+    return trust.trusted_reviewers(_t(spark, tables_dir, "review"))
+
+
 def same_place_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings of the business table and the partner's directory that are one place under several ids."""
     columns = ["name", "address", "latitude", "longitude"]

@@ -28,3 +28,15 @@ APPROX_HEAVY_BUSINESSES = (
     "FROM checkin) UNION ALL SELECT business_id FROM (SELECT DISTINCT seq, business_id FROM live_checkin)), "
     "c AS (SELECT business_id, count(*) AS n FROM v WHERE business_id IS NOT NULL GROUP BY 1) "
     "SELECT business_id, n / (SELECT sum(n) FROM c) AS share FROM c WHERE n / (SELECT sum(n) FROM c) >= 0.01")
+
+REVIEW_SEARCH = (
+    "WITH t AS (SELECT review_id, any_value(regexp_extract_all(lower(text), '[\\p{L}\\p{Nd}'']+')) AS w FROM review GROUP BY review_id), "
+    "r AS (SELECT review_id, w, len(w) AS l FROM t WHERE len(w) > 0), "
+    "p AS (SELECT review_id, l, word, count(*) AS f FROM (SELECT review_id, l, unnest(w) AS word FROM r) GROUP BY ALL), "
+    "d AS (SELECT word, ln(1 + ((SELECT count(*) FROM r) - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM p GROUP BY word), "
+    "c AS (SELECT DISTINCT unnest(string_split(categories, ', ')) AS phrase FROM business), "
+    "q AS (SELECT phrase, unnest(list_distinct(regexp_extract_all(lower(phrase), '[\\p{L}\\p{Nd}'']+'))) AS word FROM c), "
+    "s AS (SELECT phrase, review_id, round(sum(idf * 2.2 * f / (f + 0.3 + 0.9 * l / (SELECT avg(l) FROM r))), 6) AS score "
+    "FROM q JOIN p USING (word) JOIN d USING (word) GROUP BY ALL), "
+    "k AS (SELECT phrase, row_number() OVER (PARTITION BY phrase ORDER BY score DESC, review_id) AS rank, review_id, score FROM s) "
+    "SELECT * FROM k WHERE rank <= 10")
