@@ -20,7 +20,7 @@ from activity_lake.entities import ENTITIES, entity
 from activity_lake.functions.periods import period
 from activity_lake.operators.enrich import business_dimension, counted_events, enrich, ordered, split_categories, timed_events
 from activity_lake.functions.lists import split_list
-from activity_lake.plans.pipelines import backfill, build_extract, load_daily, load_period
+from activity_lake.plans.pipelines import backfill, build_extract, load_daily, load_missing
 from activity_lake.sources.extracts import export_csv, read_csv_export, read_extract
 from activity_lake.sources.raw import read_table
 
@@ -65,10 +65,9 @@ def daily_tips(spark: SparkSession, tables_dir: str, month: str = DAILY_MONTH,
 def extract_job(spark: SparkSession, tables_dir: str, name: str, when: str,
                 fmt: str = "parquet", num_files: int | None = None,
                 root: str | None = None) -> DataFrame:
-    """Load the period into the daily store, then build its extract from the store."""
+    """Build a period's extract from the daily store, after loading the months that it lacks or whose sources have changed."""
     r = _root(spark, tables_dir, root)
-    load_period(spark, r, name, _raw(spark, tables_dir, name), _raw(spark, tables_dir, "business"),
-                period(when))
+    load_missing(spark, r, name, _raw(spark, tables_dir, name), _raw(spark, tables_dir, "business"), when)
     return build_extract(spark, r, name, when, fmt, num_files)
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.entities import Entity, entity
-from activity_lake.functions.periods import Period, period
+from activity_lake.functions.periods import Period, period, span
 from activity_lake.operators.enrich import enrich, split_categories
-from activity_lake.sources.daily_store import read_period, write_daily
+from activity_lake.sources.daily_store import mark_loaded, months_to_load, read_period, source_state, write_daily
 from activity_lake.sources.extracts import read_extract, write_extract
 
 
@@ -41,6 +41,19 @@ def load_period(spark: SparkSession, root: str, name: str | Entity, raw: DataFra
     return read_period(spark, root, e, when)
 
 
+def load_missing(spark: SparkSession, root: str, name: str | Entity, raw: DataFrame, business: DataFrame, when: str | Period) -> None:
+    """Bring the daily store up to date for a period, reading the raw tables only if needed.
+
+    Months loaded from the same files of both tables before are left alone; the
+    others, from the first to the last, are loaded in one pass.
+    """
+    state = source_state(raw, business)
+    missing = months_to_load(spark, root, name, period(when), state)
+    if missing:
+        load_period(spark, root, name, raw, business, span(missing[0].label, missing[-1].label))
+        mark_loaded(spark, root, name, missing, state)
+
+
 def load_daily(spark: SparkSession, root: str, name: str | Entity, raw: DataFrame,
                business: DataFrame, month: str) -> DataFrame:
     """Daily load of one month (``YYYY-MM`` or ``YYYYMM``); other spellings raise.

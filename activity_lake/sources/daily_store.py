@@ -8,6 +8,8 @@ leaves the same store. Reads of a period prune partitions by date range.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,3 +90,45 @@ def _day_globs(p: Period) -> list[str]:
     if p.kind in ("month", "day"):
         return [p.start.strftime("%Y-%m-%d" if p.kind == "day" else "%Y-%m-")]
     return [m.start.strftime("%Y-%m-") for m in p.months()]
+
+
+def source_state(*tables: DataFrame) -> str | None:
+    """A digest of the files behind some tables with their sizes and times; None if a table has no files."""
+    files = []
+    for table in tables:
+        paths = table.inputFiles()
+        if not paths:
+            return None
+        for path in paths:
+            hpath, fs = _fs(table.sparkSession, path)
+            status = fs.getFileStatus(hpath)
+            files.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
+def _mark(root: str, name: str | Entity, month: Period) -> str:
+    return f"{root.rstrip('/')}/loaded/{entity(name).name}/{month.label}"
+
+
+def months_to_load(spark: SparkSession, root: str, name: str | Entity, when: Period, state: str | None) -> list[Period]:
+    """The months of a period that the store does not hold as loaded from sources in this state."""
+    def held(month: Period) -> bool:
+        hpath, fs = _fs(spark, _mark(root, name, month))
+        if not fs.exists(hpath):
+            return False
+        stream = fs.open(hpath)
+        try:
+            return stream.readUTF() == state
+        finally:
+            stream.close()
+
+    return [m for m in when.months() if state is None or not held(m)]
+
+
+def mark_loaded(spark: SparkSession, root: str, name: str | Entity, months: list[Period], state: str | None) -> None:
+    """Note which state of the sources the store now holds for some months."""
+    for month in months:
+        hpath, fs = _fs(spark, _mark(root, name, month))
+        stream = fs.create(hpath, True)
+        stream.writeUTF(state or "")
+        stream.close()
