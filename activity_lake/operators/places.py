@@ -39,15 +39,17 @@ def _matches(shapes: DataFrame, radius_km: float) -> DataFrame:
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "group"))), lambda g: g["group"]).alias("groups")))
     # Of n groups, at least half are shared, so one of the rarest n - ceil(n / 2) + 1 is.
     rare = F.explode(F.slice("groups", 1, (F.size("groups") / 2).cast("int") + 1)).alias("group")
-    here = shapes.drop("groups").join(ranked, "shape").select("*", rare, F.array(*_cubes(radius_km)).alias("cube"))
+    sized = ranked.checkpoint()
+    here = (shapes.drop("groups").join(sized.select("shape", rare), "shape").select("shape", "latitude", "longitude", "group", F.array(*_cubes(radius_km)).alias("cube")))
     steps = F.array(*[F.array(*map(F.lit, (i, j, k))) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
     around = here.withColumn("step", F.explode(steps)).withColumn("cube", F.zip_with("cube", "step", lambda a, b: a + b)).drop("step")
     a, b = here.alias("a"), around.alias("b")
-    common, sizes = F.size(F.array_intersect("a.groups", "b.groups")), F.size("a.groups") + F.size("b.groups")
     near = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")) <= radius_km
-    return (a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.cube") == F.col("b.cube")) & (F.col("a.shape") < F.col("b.shape"))
-                   & near & (3 * common >= sizes))
-            .select(F.col("a.shape").alias("u"), F.col("b.shape").alias("v")).distinct())
+    # Both sides have many times the rows of the listing, so neither is broadcast, and letter groups join only the pairs they find.
+    pairs = (a.join(b.hint("merge"), (F.col("a.group") == F.col("b.group")) & (F.col("a.cube") == F.col("b.cube")) & (F.col("a.shape") < F.col("b.shape")) & near)
+             .select(F.col("a.shape").alias("u"), F.col("b.shape").alias("v")).distinct())
+    common, sizes = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
+    return pairs.join(sized.toDF("u", "x"), "u").join(sized.toDF("v", "y"), "v").where(3 * common >= sizes).select("u", "v")
 
 
 def same_places(rows: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
