@@ -229,7 +229,7 @@ def test_pipelines_run_no_python(spark, raw):
 
 def test_declared_schemas_cover_every_source():
     assert set(RAW_SCHEMAS) == {"business", "checkin", "review", "tip", "live_checkin", "business_update",
-                                "feed_lines"}
+                                "feed_lines", "partner_listing"}
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
