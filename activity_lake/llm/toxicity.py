@@ -28,6 +28,7 @@ MIN_SCORE = 0.7
 STEM_LETTERS = range(4, 9)
 #: Shorter terms have too many ordinary words one edit away: with four letters, held-out errors rise from 1 to 5 in 6,948.
 MIN_FUZZY_LETTERS = 5
+REMEMBERED_WORDS = 200_000
 WINDOW = 6
 QUOTED_SHARE = 0.25
 #: Words that report what someone else said, in the languages of the corpus.
@@ -63,6 +64,8 @@ class LexiconAutomaton:
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
+        self.ends: list[tuple[float, float]] = []  # best weight of a stem and of a form that end in each state
+        self.known: dict[str, float] = {}
         self.start = self._state({(0, 0)})
 
     def _state(self, positions: set[tuple[int, int]]) -> int:
@@ -73,6 +76,8 @@ class LexiconAutomaton:
             self.states[key] = len(self.members)
             self.members.append(key)
             self.moves.append({})
+            self.ends.append((max((self.stem[n] for n, edits in key if not edits and n in self.stem), default=0.0),
+                              max((self.form[n] for n, _ in key if n in self.form), default=0.0)))
         return self.states[key]
 
     def _move(self, state: int, letter: str) -> int:
@@ -86,7 +91,15 @@ class LexiconAutomaton:
         return self._state(after) if after else -1
 
     def weight(self, word: str) -> float:
-        """Weight of the best term that the word stands for, else 0."""
+        """Weight of the best term that the word stands for, else 0; weights of recent words are remembered."""
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) >= REMEMBERED_WORDS:
+                self.known.clear()
+            found = self.known[word] = self._read(word)
+        return found
+
+    def _read(self, word: str) -> float:
         state = self.start
         for letter in word:
             moves = self.moves[state]
@@ -95,11 +108,9 @@ class LexiconAutomaton:
             state = moves[letter]
             if state < 0:
                 return 0.0
-            if any(not edits and node in self.stem for node, edits in self.members[state]):
-                return max(self.stem[node] for node, edits in self.members[state] if not edits and node in self.stem)
-        if word in self.lookalikes:
-            return 0.0
-        return max((self.form[node] for node, _ in self.members[state] if node in self.form), default=0.0)
+            if self.ends[state][0]:
+                return self.ends[state][0]
+        return 0.0 if word in self.lookalikes else self.ends[state][1]
 
 
 def _quotation_marks(word: str) -> int:
