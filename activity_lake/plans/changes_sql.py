@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from activity_lake.plans.jobs_sql import time_of
+from activity_lake.plans.jobs_sql import enriched, time_of
 
 _LATEST = ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY business_id "
            "ORDER BY updated_at DESC, update_id DESC) AS rn FROM business_update) WHERE rn = 1")
@@ -21,6 +21,10 @@ BUSINESS_UPSERT = (
     "l.is_open, l.categories FROM l WHERE l.op = 'upsert' AND l.business_id NOT IN "
     "(SELECT business_id FROM business)")
 
+REFRESH_STORED_LISTINGS = " UNION ALL ".join(
+    f"SELECT '{entity}' AS entity, date, hour, name, avg_stars, total_review_count, city, address, latitude, longitude, categories "
+    f"FROM ({enriched(entity, '2017-01-01', '2018-01-01', f'({BUSINESS_UPSERT})')})" for entity in ("checkin", "review", "tip"))
+
 BUSINESS_HISTORY = (
     "SELECT update_id, business_id, updated_at AS valid_from, valid_to, name, stars, review_count, "
     "is_open, categories, valid_to IS NULL AS is_current FROM (SELECT *, lead(updated_at) OVER "

@@ -22,6 +22,7 @@ from activity_lake.operators.enrich import business_dimension, counted_events, e
 from activity_lake.functions.lists import split_list
 from activity_lake.plans.pipelines import backfill, build_extract, load_daily, load_missing
 from activity_lake.sources.extracts import export_csv, read_csv_export, read_extract
+from activity_lake.sources.map_layout import view_costs, write_map_layout
 from activity_lake.sources.raw import read_table
 
 DAILY_MONTH = "2017-01"
@@ -101,6 +102,14 @@ def yearly_tips(spark: SparkSession, tables_dir: str, year: str = EXTRACT_YEAR)
     return extract_job(spark, tables_dir, "tip", year)
 
 
+def map_extract(spark: SparkSession, tables_dir: str, year: str = EXTRACT_YEAR, root: str | None = None) -> DataFrame:
+    """A year's review extract laid out for maps; per degree box and month, its rows and the share of the store to read."""
+    store = f"{_root(spark, tables_dir, root)}/map/review/{year}"
+    rows = extract_job(spark, tables_dir, "review", year, root=root)
+    write_map_layout(spark, rows, store)
+    return view_costs(spark, store, rows.schema)
+
+
 def monthly_checkins_csv(spark: SparkSession, tables_dir: str, month: str = EXTRACT_MONTH) -> DataFrame:
     """Monthly check-in extract as one headerless CSV file, read back typed."""
     return extract_job(spark, tables_dir, "checkin", month, fmt="csv", num_files=1)

@@ -50,8 +50,8 @@ _CARRIED_NAMES = {
 _PREFIX = "hour, name, avg_stars, total_review_count, city, address, latitude, longitude"
 
 
-def enriched(entity: str, start: str | None = None, end: str | None = None) -> str:
-    """Enriched events of one entity, optionally dated in [start, end)."""
+def enriched(entity: str, start: str | None = None, end: str | None = None, listing: str = "business") -> str:
+    """Enriched events of one entity, optionally dated in [start, end); ``listing`` is a table or a query in brackets."""
     where = ""
     if start:
         where = f" WHERE date >= DATE '{start}' AND date < DATE '{end}'"
@@ -59,7 +59,7 @@ def enriched(entity: str, start: str | None = None, end: str | None = None) -> s
         f"SELECT * FROM (SELECT {day_of('e.t')} AS date, {hour_of('e.t')} AS hour, b.name, "
         f"b.stars AS avg_stars, b.review_count AS total_review_count, b.city, b.address, "
         f"b.latitude, b.longitude, b.categories{_CARRIED[entity]} "
-        f"FROM ({_EVENTS[entity]}) e LEFT JOIN business b ON e.business_id = b.business_id){where}")
+        f"FROM ({_EVENTS[entity]}) e LEFT JOIN {listing} b ON e.business_id = b.business_id){where}")
 
 
 def split(entity: str, start: str, end: str) -> str:
