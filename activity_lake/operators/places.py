@@ -25,10 +25,14 @@ def letter_groups(text: str):
     return F.array_distinct(F.regexp_extract_all(kept, F.lit("(?=(...))"), 1))
 
 
-def _cubes(radius_km: float) -> list:
-    """Indexes of the cube of side ``radius_km`` that holds a location on the sphere."""
+#: Side of a cube of space, in radii: most rows lie further than a radius from its walls, so they meet one cube only.
+_CUBE_RADII = 4
+
+
+def _position(radius_km: float) -> list:
+    """A location on the sphere as x, y and z, counted in cube sides."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    return [F.floor(EARTH_RADIUS_KM * c / radius_km) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    return [EARTH_RADIUS_KM * c / (_CUBE_RADII * radius_km) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
 def _matches(shapes: DataFrame, radius_km: float) -> DataFrame:
@@ -40,13 +44,18 @@ def _matches(shapes: DataFrame, radius_km: float) -> DataFrame:
     # Of n groups, at least half are shared, so one of the rarest n - ceil(n / 2) + 1 is.
     rare = F.explode(F.slice("groups", 1, (F.size("groups") / 2).cast("int") + 1)).alias("group")
     sized = ranked.checkpoint()
-    here = (shapes.drop("groups").join(sized.select("shape", rare), "shape").select("shape", "latitude", "longitude", "group", F.array(*_cubes(radius_km)).alias("cube")))
-    steps = F.array(*[F.array(*map(F.lit, (i, j, k))) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    around = here.withColumn("step", F.explode(steps)).withColumn("cube", F.zip_with("cube", "step", lambda a, b: a + b)).drop("step")
-    a, b = here.alias("a"), around.alias("b")
+    here = (shapes.select("shape", "latitude", "longitude", *[c.alias(axis) for axis, c in zip("xyz", _position(radius_km))])
+            .join(sized.select("shape", rare), "shape").checkpoint())
+    own = here.withColumn("cell", F.xxhash64("group", *[F.floor(axis) for axis in "xyz"]))
+    # No coordinate of a row within the radius differs by more than the radius.
+    reach, around = 1 / _CUBE_RADII + 1e-6, here
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))))
+    around = around.withColumn("cell", F.xxhash64("group", "x", "y", "z"))
+    a, b = own.alias("a"), around.alias("b")
     near = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")) <= radius_km
     # Both sides have many times the rows of the listing, so neither is broadcast, and letter groups join only the pairs they find.
-    pairs = (a.join(b.hint("merge"), (F.col("a.group") == F.col("b.group")) & (F.col("a.cube") == F.col("b.cube")) & (F.col("a.shape") < F.col("b.shape")) & near)
+    pairs = (a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.shape") < F.col("b.shape")) & near)
              .select(F.col("a.shape").alias("u"), F.col("b.shape").alias("v")).distinct())
     common, sizes = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
     return pairs.join(sized.toDF("u", "x"), "u").join(sized.toDF("v", "y"), "v").where(3 * common >= sizes).select("u", "v")
