@@ -283,3 +283,22 @@ def test_feed_files_load_into_the_store(spark, scratch):
     assert rows(changes.load_feed_files(spark, first, root=store)) == before
     assert rows(changes.load_feed_files(spark, second, root=store)) == after
     assert rows(changes.load_feed_files(spark, first, root=store)) == after  # the older version stays replaced
+
+    files = lambda: {os.path.join(at, f) for at, _, found in os.walk(f"{store}/feeds/events/current") for f in found if f.endswith(".parquet")}
+    before = files()
+    undated = tables("third", [("review/2018-11-04/review-c.json", 1, review % (2, "no date"))])
+    assert rows(changes.load_feed_files(spark, undated, root=store)) == visits  # the latest version has no day
+    assert {f for f in before if "entity=checkin" in f} <= files()  # untouched days keep their files
+    kept = files()
+    assert rows(changes.load_feed_files(spark, second, root=store)) == visits and files() == kept
+
+
+def test_a_stopped_copy_is_repeated(spark, scratch):
+    from activity_lake.sources import versioned
+
+    schema = "v int, day string"
+    rows = lambda: sorted(map(tuple, versioned.read_partitions(spark, scratch, schema, ("day",)).collect()))
+    assert rows() == []
+    versioned.replace_partitions(spark, spark.createDataFrame([(1, "a"), (2, "b")], schema), scratch, ("day",))
+    versioned.write_version(spark, spark.createDataFrame([(3, "b"), (4, "c")], schema), f"{scratch}/drafts")  # stopped before the copy
+    assert rows() == [(1, "a"), (3, "b"), (4, "c")]
