@@ -1,14 +1,16 @@
 """Exact deduplication of texts with an extendible-hash index on shared files.
 
-Two texts are equal when they are identical after deleting white space. The
-index holds one entry per distinct text. A directory of slots, addressed by the
-leading bits of a text's 64-bit hash, points to bucket folders: while a bucket
-holds more bytes than its capacity, the directory doubles and the bucket splits.
-A bucket is a contiguous range of hash keys with its own owner tasks. Texts that
-share a hash key are compared byte by byte and chained under that key.
+Two texts are equal when they are identical after deleting white space. A
+directory of slots, addressed by the leading bits of a text's 64-bit hash, points
+to buckets: while a bucket holds more bytes than its capacity, the directory
+doubles and the bucket splits. A bucket is a contiguous range of hash keys. Texts
+are sent to the owner task of their bucket and key, which compares them byte by
+byte and chains those that differ. The index keeps each key's chain. It decides
+which texts are equal: a key with one text in its chain stands for that text, and
+only rows under a longer chain look up their place in it.
 
 Copies collapse on the map side before any shuffle, so a group that holds a
-third of all rows sends one row per input partition.
+third of all rows sends one text per input partition.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activity_lake.llm.tables import materialise, shared_path, unused
+from activity_lake.llm.tables import join_groups, materialise, shared_path, unused
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 
@@ -29,6 +31,10 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
+def _key(norm: Column) -> Column:
+    return F.xxhash64(norm)
+
+
 def _slot(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth).cast("int")
 
@@ -70,32 +76,36 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    read = docs.select(F.col(id_col).alias("doc_id"), F.char_length(text).alias("length"),
-                       F.regexp_replace(text, WHITE_SPACE, "").alias("norm"))
+    read = docs.select(F.col(id_col).alias("doc_id"), F.char_length(text).alias("length"), normalised(F.col(text_col)).alias("norm"))
     entries = materialise(
-        read.select("doc_id", "length", F.octet_length("norm").alias("bytes"), F.xxhash64("norm").alias("key"),
+        read.select("doc_id", "length", F.octet_length("norm").alias("bytes"), _key(F.col("norm")).alias("key"),
                     F.sha2("norm", 256).alias("text_sha256")), "text-entries")
+    chained = materialise(_index(read, entries, capacity).where(F.size("chain") > 1)
+                          .select("key", F.posexplode("chain").alias("place", "text_sha256")), "text-chains")
+
+    placed = (entries.join(chained, ["key", "text_sha256"], "left")
+              .select("doc_id", "length", "text_sha256", "key", F.coalesce("place", F.lit(0)).alias("place")))
+    first = F.min(F.struct((-F.col("length")).alias("length"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
+    groups = materialise(placed.groupBy("key", "place").agg(F.count("*").alias("group_size"), first.alias("first"))
+                         .select("key", "place", "group_size", F.col("first.doc_id").alias("keep_id")), "text-groups")
+    return (join_groups(placed, groups, ["key", "place"], "group_size")
+            .select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"))
+
 
-    sizes = entries.groupBy(_slot(F.col("key"), MAX_DEPTH).alias("prefix")).agg(F.sum("bytes")).collect()
+def _index(read: DataFrame, entries: DataFrame, capacity: int) -> DataFrame:
+    """The stored index: each key's bucket and its chain, the digests of the different texts under it."""
+    texts = entries.groupBy("key").agg(F.max("bytes").alias("bytes"))
+    sizes = texts.groupBy(_slot(F.col("key"), MAX_DEPTH).alias("prefix")).agg(F.sum("bytes")).collect()
     slots = directory({r[0]: r[1] for r in sizes}, capacity)
     depth = len(slots).bit_length() - 1
     bucket = F.get(F.array(*map(F.lit, slots)), _slot(F.col("key"), depth)) if depth else F.lit(0)
-
-    # Grouping by the text compares bytes; the rows under one key are its chain of distinct texts.
-    chains = (read.groupBy(F.xxhash64("norm").alias("key"), "norm")
-              .agg(F.count("*").alias("group_size"), F.max("length").alias("length"))
-              .select("key", F.sha2("norm", 256).alias("text_sha256"), "length", "group_size"))
-    least = entries.groupBy("key", "text_sha256", "length").agg(F.min("doc_id").alias("keep_id"))
-    path = shared_path(docs.sparkSession, "text-index")
-    (chains.join(least, ["key", "text_sha256", "length"]).drop("length").withColumn("bucket", bucket)
+    path = shared_path(read.sparkSession, "text-index")
+    (read.select(_key(F.col("norm")).alias("key"), "norm").withColumn("bucket", bucket)
+     .groupBy("bucket", "key").agg(F.collect_set("norm").alias("texts"))
+     .select("bucket", "key", F.transform("texts", lambda t: F.sha2(t, 256)).alias("chain"))
      .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key")
      .write.partitionBy("bucket").parquet(path))
-
-    index = docs.sparkSession.read.schema(
-        f"key long, text_sha256 string, group_size long, keep_id {entries.schema['doc_id'].dataType.simpleString()}, "
-        "bucket int").parquet(path)
-    return (entries.withColumn("bucket", bucket).join(index, ["bucket", "key", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"))
+    return read.sparkSession.read.schema("key long, chain array<string>, bucket int").parquet(path)
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
