@@ -18,6 +18,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ _WORD_END = "</w>"
 _END_SHIFT = 0x1000
 _SPACES = r"\t-\r \x85\xa0  -     　"
 _PRETOKENS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
+#: Characters that every version of the Unicode tables treats alike; texts with others are split by the tokenizer file's own rules.
+_SETTLED = regex.compile(r"[\0-\u0557\u2010-\u206F\u20A0-\u20B9\u3000-\u30FF\u4E00-\u9FEF\uAC00-\uD7A3\uFF00-\uFFEF\U0001F300-\U0001F64F]*+")
 # Words and pairs whose result a worker keeps, and documents it sends back at once.
 _KEPT_WORDS, _KEPT_PAIRS, _ROWS_AT_ONCE = 100_000, 300_000, 500
 
@@ -48,6 +51,7 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._letters = dict(enumerate(_byte_letters()))
+        self._rules = tokenizers.Tokenizer.from_file(path)
         self.rank, self.parts = {}, {}
         for k, (a, b) in enumerate(merges):
             self.rank[vocab[a], vocab[b]] = k
@@ -105,6 +109,13 @@ class WordEncoder:
             at -= length
         return tuple(reversed(ids))
 
+    def words(self, text: str) -> list[str]:
+        """The words of a text without special tokens, normalised."""
+        if _SETTLED.fullmatch(text):
+            return _PRETOKENS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text = self._rules.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self._rules.pre_tokenizer.pre_tokenize_str(text)]
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the strings of special tokens become those tokens."""
         ids: list[int] = []
@@ -112,8 +123,7 @@ class WordEncoder:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in _PRETOKENS.findall(part):
+            for word in self.words(part):
                 known = self._words.get(word)
                 if known is None:
                     if len(self._words) >= _KEPT_WORDS:
@@ -132,6 +142,7 @@ class WordEncoder:
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``token_ids`` and ``decoded``. A NULL or empty text has no ids.
 
+    Repeated rows and NULL ids stay; further input columns play no part.
     ``token_ids`` is binary: little-endian unsigned 32-bit integers.
     """
     @F.pandas_udf("token_ids binary, decoded string")
