@@ -51,6 +51,15 @@ def test_repeats_are_removed_exactly(spark, rows, shard_bytes):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a" * 300, "ab" * 150, "x" + "=-" * 101, "0123456789" * 50, ("word " * 9 + "\n") * 8])
+def test_passages_that_overlap_their_own_repeat_are_removed(spark, text):
+    """A text alone in its corpus, short enough that all its strings share one anchor."""
+    rows = [(1, text), (2, "".join(random.Random(3).choices("abcdefgh ", k=700)))]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_bytes, sum(s.n for s in r.spans), len(r.spans),
+                    r.text_sha256 if r.kept is None else hashlib.sha256(r.kept).hexdigest()) for r in got) == _plain(rows, 200)
+
+
 def test_suffix_arrays_find_all_repeated_strings():
     rng = random.Random(2)
     for _ in range(150):
