@@ -26,8 +26,8 @@ def nearby_competitors(business: DataFrame, radius_km: float = 0.5) -> DataFrame
     Points are placed on a 3-D grid of cubes ``radius_km`` wide on the sphere's
     surface. The straight-line distance never exceeds the great-circle one, so
     two points within range lie in the same or adjacent cubes: each point is
-    matched only against the 27 cubes around it and its own categories, which
-    keeps the join local at any latitude.
+    matched only against the 27 cubes around it, which keeps the join local at
+    any latitude. Categories are compared for the pairs in range only.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     x = F.lit(EARTH_RADIUS_KM) * F.cos(lat) * F.cos(lon)
@@ -36,23 +36,20 @@ def nearby_competitors(business: DataFrame, radius_km: float = 0.5) -> DataFrame
     pts = (business.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                           & ~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)))
            .select("business_id", "latitude", "longitude",
-                   F.explode(F.array_distinct(split_list("categories"))).alias("category"),
+                   F.array_remove(F.array_distinct(split_list("categories")), "").alias("categories"),
                    F.floor(x / radius_km).alias("cx"), F.floor(y / radius_km).alias("cy"),
                    F.floor(z / radius_km).alias("cz"))
-           .where(F.col("category") != ""))
-    offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    around = (pts.select("*", F.explode(offsets).alias("o"))
-              .select("business_id", "latitude", "longitude", "category",
-                      (F.col("cx") + F.col("o")[0]).alias("cx"), (F.col("cy") + F.col("o")[1]).alias("cy"),
-                      (F.col("cz") + F.col("o")[2]).alias("cz")))
-    a, b = pts.alias("a"), around.alias("b")
-    cand = a.join(b, [F.col("a.category") == F.col("b.category"), F.col("a.cx") == F.col("b.cx"),
-                      F.col("a.cy") == F.col("b.cy"), F.col("a.cz") == F.col("b.cz"),
-                      F.col("a.business_id") < F.col("b.business_id")])
+           .where(F.size("categories") > 0))
+    around = pts
+    for axis in ("cx", "cy", "cz"):
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    # One side has 27 times the rows that its size estimate goes by, so neither is broadcast.
+    a, b = pts.alias("a"), around.hint("merge").alias("b")
     d = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
-    close = cand.select(F.col("a.business_id").alias("business_a"), F.col("b.business_id").alias("business_b"),
-                        F.col("a.category").alias("category"), d.alias("d")).where(F.col("d") <= radius_km)
+    close = (a.join(b, [F.col("a.cx") == F.col("b.cx"), F.col("a.cy") == F.col("b.cy"), F.col("a.cz") == F.col("b.cz"),
+                        F.col("a.business_id") < F.col("b.business_id"), d <= radius_km])
+             .select(F.col("a.business_id").alias("business_a"), F.col("b.business_id").alias("business_b"), d.alias("d"),
+                     F.explode(F.array_intersect("a.categories", "b.categories")).alias("category")))
     return close.groupBy("business_a", "business_b").agg(
         F.min("d").alias("distance_km"), F.count_distinct("category").alias("shared"))
 
