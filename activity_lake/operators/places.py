@@ -43,9 +43,10 @@ def _matches(shapes: DataFrame, radius_km: float) -> DataFrame:
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "group"))), lambda g: g["group"]).alias("groups")))
     # Of n groups, at least half are shared, so one of the rarest n - ceil(n / 2) + 1 is.
     rare = F.explode(F.slice("groups", 1, (F.size("groups") / 2).cast("int") + 1)).alias("group")
+    # Letter groups are many times larger than the listing that size estimates go by, so they are never broadcast.
     sized = ranked.checkpoint()
     here = (shapes.select("shape", "latitude", "longitude", *[c.alias(axis) for axis, c in zip("xyz", _position(radius_km))])
-            .join(sized.select("shape", rare), "shape").checkpoint())
+            .join(sized.select("shape", rare).hint("merge"), "shape").checkpoint())
     own = here.withColumn("cell", F.xxhash64("group", *[F.floor(axis) for axis in "xyz"]))
     # No coordinate of a row within the radius differs by more than the radius.
     reach, around = 1 / _CUBE_RADII + 1e-6, here
@@ -58,7 +59,7 @@ def _matches(shapes: DataFrame, radius_km: float) -> DataFrame:
     pairs = (a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.shape") < F.col("b.shape")) & near)
              .select(F.col("a.shape").alias("u"), F.col("b.shape").alias("v")).distinct())
     common, sizes = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
-    return pairs.join(sized.toDF("u", "x"), "u").join(sized.toDF("v", "y"), "v").where(3 * common >= sizes).select("u", "v")
+    return pairs.join(sized.toDF("u", "x").hint("merge"), "u").join(sized.toDF("v", "y").hint("merge"), "v").where(3 * common >= sizes).select("u", "v")
 
 
 def same_places(rows: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
@@ -79,7 +80,7 @@ def same_places(rows: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     shapes = shaped.select("shape", "latitude", "longitude", "groups").dropDuplicates(["shape"])
     # Listings and shapes are nodes of one graph; the prefixes keep their names apart.
     held = shaped.select(F.concat(F.lit("shape "), "shape").alias("u"), F.concat(F.lit("listing "), "listing").alias("v"))
-    matched = _matches(shapes, radius_km).select(F.concat(F.lit("shape "), "u").alias("u"), F.concat(F.lit("shape "), "v").alias("v"))
+    matched = _matches(shapes, radius_km).checkpoint().select(F.concat(F.lit("shape "), "u").alias("u"), F.concat(F.lit("shape "), "v").alias("v"))
     groups = connected_components(held.union(matched)).where(F.startswith("node", F.lit("listing "))).select(
         F.substring("node", F.lit(9), F.length("node")).alias("listing"), "component")
     listings = (read.select("source", "id", "listing").distinct().join(groups, "listing", "left")

@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from activity_lake.operators import change_points, overlap, places
+from activity_lake.operators import change_points, geo, overlap, places
 from activity_lake.plans import analytics
 from tests.conftest import data_dir, duck
 
@@ -109,3 +110,13 @@ def test_change_points(spark):
     rows = [("a", calm), ("a", busy), ("b", calm), ("b", None), (None, busy), ("c", "junk, 2014-01-01, 2019-05-05")]
     got = [tuple(r) for r in change_points.visit_change_points(spark.createDataFrame(rows, "business_id string, date string")).collect()]
     assert [(b, str(w), x, y) for b, w, x, y in got] == [("a", str(day(100)), 1.0, 7.0)]
+
+
+def test_joins_on_spread_out_rows_are_not_broadcast(spark):
+    """Rows multiply after the size estimate that Spark chooses joins by, so a small listing must not be broadcast."""
+    rows = [(str(i), "Cafe " + "abcdefgh"[i:], 36.1, -115.1 + i / 1000, "Bars, Food") for i in range(5)]
+    listing = spark.createDataFrame(rows, "business_id string, name string, latitude double, longitude double, categories string")
+    shapes = listing.select(F.col("business_id").alias("shape"), "latitude", "longitude", places.letter_groups("name").alias("groups"))
+    for found, pairs in ((geo.nearby_competitors(listing), 10), (places._matches(shapes, 0.2), 4)):
+        assert "BroadcastExchange" not in found._jdf.queryExecution().toString()
+        assert found.count() == pairs
