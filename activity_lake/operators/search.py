@@ -15,6 +15,8 @@ from activity_lake.operators.activity import distinct_reviews
 from activity_lake.sources.versioned import read_latest, write_version
 
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+#: Parts over which the postings of one word are spread.
+WORD_PARTS = 64
 
 
 def build_index(review: DataFrame, store: str) -> None:
@@ -23,30 +25,44 @@ def build_index(review: DataFrame, store: str) -> None:
     texts = distinct_reviews(review).select("review_id", words("text").alias("words")).where(F.size("words") > 0)
     postings = (texts.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word"))
                 .groupBy("word", "review_id").agg(F.count("*").alias("times"), F.first("length").alias("length")))
-    write_version(spark, postings.repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id"), f"{store}/postings")
+    # Frequent words are spread over parts; a range partitioning would have to count all words a second time to find its bounds.
+    part = F.pmod(F.xxhash64("review_id"), F.lit(WORD_PARTS))
+    write_version(spark, postings.repartition("word", part).sortWithinPartitions("word", "review_id"), f"{store}/postings")
     written = read_latest(spark, f"{store}/postings")
     write_version(spark, written.groupBy("word").agg(F.count("*").alias("reviews")), f"{store}/words")
     lengths = written.groupBy("review_id").agg(F.first("length").alias("length"))
     write_version(spark, lengths.agg(F.count("*").alias("reviews"), F.avg("length").alias("mean_length")), f"{store}/size")
 
 
+def questions(phrases: DataFrame, rarities: DataFrame) -> DataFrame:
+    """(phrase, question, terms): the distinct words of each phrase that ``rarities`` (word, rarity) has.
+
+    ``question`` names them, so phrases that agree in these words share it.
+    """
+    return (phrases.select("phrase").distinct().select("phrase", F.explode(F.array_distinct(words("phrase"))).alias("word"))
+            .join(rarities, "word").groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("word", "rarity"))).alias("terms"))
+            .select("phrase", F.array_join("terms.word", " ").alias("question"), "terms"))
+
+
 def search(spark: SparkSession, store: str, phrases: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` reviews per phrase: phrase, rank, review_id, score.
 
-    A phrase is searched by its distinct words, whatever their case; phrases of the
-    same words are searched once. Ties go to the lower review_id.
+    A phrase is searched by those of its distinct words that any review has,
+    whatever their case; phrases that agree in these are searched once. The
+    postings of all asked words are brought together by review before they are
+    scored, so what is shuffled doesn't grow with the number of phrases. Ties go to
+    the lower review_id.
     """
-    asked = phrases.select("phrase", F.array_sort(F.array_distinct(words("phrase"))).alias("question")).where(F.size("question") > 0)
-    terms = asked.select("question").distinct().select("question", F.explode("question").alias("word"))
     size = read_latest(spark, f"{store}/size").first()
     if not size.reviews:
         return spark.createDataFrame([], "phrase string, rank int, review_id string, score double")
     rarity = F.log(1 + (size.reviews - F.col("reviews") + 0.5) / (F.col("reviews") + 0.5))
-    known = terms.join(read_latest(spark, f"{store}/words"), "word").select("question", "word", rarity.alias("rarity"))
+    known = questions(phrases, read_latest(spark, f"{store}/words").select("word", rarity.alias("rarity")))
+    terms = known.select("question", F.inline("terms")).distinct()
+    asked = read_latest(spark, f"{store}/postings").join(terms.select("word").distinct(), "word", "left_semi").repartition("review_id")
     longer = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / size.mean_length
     weight = F.col("rarity") * (SATURATION + 1) * F.col("times") / (F.col("times") + SATURATION * longer)
-    scores = (read_latest(spark, f"{store}/postings").join(known, "word").groupBy("question", "review_id")
-              .agg(F.round(F.sum(weight), 6).alias("score")))
+    scores = asked.join(terms, "word").groupBy("question", "review_id").agg(F.round(F.sum(weight), 6).alias("score"))
     best = Window.partitionBy("question").orderBy(F.desc("score"), "review_id")
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-            .join(asked, "question").select("phrase", "rank", "review_id", "score"))
+            .join(known, "question").join(phrases.select("phrase"), "phrase").select("phrase", "rank", "review_id", "score"))

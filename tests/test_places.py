@@ -112,10 +112,11 @@ def test_change_points(spark):
     assert [(b, str(w), x, y) for b, w, x, y in got] == [("a", str(day(100)), 1.0, 7.0)]
 
 
-def test_joins_on_spread_out_rows_are_not_broadcast(spark):
+def test_joins_on_spread_out_rows_are_not_broadcast(spark, scratch):
     """Rows multiply after the size estimate that Spark chooses joins by, so a small listing must not be broadcast."""
     rows = [(str(i), "Cafe " + "abcdefgh"[i:], 36.1, -115.1 + i / 1000, "Bars, Food") for i in range(5)]
-    listing = spark.createDataFrame(rows, "business_id string, name string, latitude double, longitude double, categories string")
+    spark.createDataFrame(rows, "business_id string, name string, latitude double, longitude double, categories string").write.parquet(f"{scratch}/listing")
+    listing = spark.read.parquet(f"{scratch}/listing")
     shapes = listing.select(F.col("business_id").alias("shape"), "latitude", "longitude", places.letter_groups("name").alias("groups"))
     for found, pairs in ((geo.nearby_competitors(listing), 10), (places._matches(shapes, 0.2), 4)):
         assert "BroadcastExchange" not in found._jdf.queryExecution().toString()

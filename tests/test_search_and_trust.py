@@ -43,3 +43,17 @@ def test_trust_solves_the_walk(spark, dataset):
 
 def test_trust_without_reviews(spark):
     assert trust.trusted_reviewers(spark.createDataFrame([("r", "u", None, 1)], "review_id string, user_id string, business_id string, useful long")).count() == 0
+
+
+def test_phrases_that_agree_in_known_words_are_searched_once(spark, scratch, monkeypatch):
+    """Made-up reviews; words that no review has don't make a question of their own."""
+    reviews = spark.createDataFrame([(f"r{i:02}", "tea " * (i % 4) + "and cake") for i in range(30)], "review_id string, text string")
+    search.build_index(reviews, f"{scratch}/index")
+    phrases = [("Tea",), ("tea, gym",), ("Spas TEA",), ("cake tea",), ("gym",), ("Tea",), (None,)]
+    asked = spark.createDataFrame(phrases, "phrase string")
+    rarities = spark.createDataFrame([("tea", 1.0), ("cake", 2.0), ("and", 3.0)], "word string, rarity double")
+    assert {r.question for r in search.questions(asked, rarities).collect()} == {"tea", "cake tea"}
+    rows = search.search(spark, f"{scratch}/index", asked).collect()
+    ranked = {p: sorted((r.rank, r.review_id, r.score) for r in rows if r.phrase == p) for p in ("Tea", "tea, gym", "Spas TEA", "cake tea", "gym")}
+    assert [len(ranked[p]) for p in ranked] == [20, 10, 10, 10, 0]
+    assert ranked["Tea"][::2] == ranked["tea, gym"] == ranked["Spas TEA"]
