@@ -42,7 +42,7 @@ def test_job_matches_expected_sql(spark, dataset, name, job, sql):
 
 def test_extracts_reload_only_months_whose_sources_changed(spark, scratch, monkeypatch):
     for name in ("business", "tip"):
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", f"{scratch}/{name}.parquet")
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", f"{scratch}/{name}.parquet")
     loads = []
     load = pipelines.load_period
     monkeypatch.setattr(pipelines, "load_period", lambda *args: loads.append(args[-1]) or load(*args))
