@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from activity_lake.operators import models
 from activity_lake.plans import analytics, analytics_sql
 from activity_lake.sources.raw import read_table
 from tests.conftest import assert_same_bag, data_dir
@@ -272,3 +273,12 @@ def test_row_index_is_contiguous_and_ordered(spark):
     assert [r.v for r in sorted(rows, key=lambda r: r.ix)] == sorted(r.v for r in rows)
     empty = with_row_index(df.where("v < 0"), "ix")
     assert empty.count() == 0 and "ix" in empty.columns
+
+
+def test_topics_are_fitted_on_stored_word_counts(spark, monkeypatch):
+    """Each round of fitting reads the counts, not the texts of these made-up reviews."""
+    plans, fit = [], models.LDA.fit
+    monkeypatch.setattr(models.LDA, "fit", lambda self, data: plans.append(data._jdf.queryExecution().optimizedPlan().toString()) or fit(self, data))
+    review = spark.createDataFrame([("a", "hot soup"), ("b", "cold tea"), ("c", "hot tea")], "review_id string, text string")
+    assert models.review_topics(review, k=2).count() == 3
+    assert len(plans) == 1 and "UDF" not in plans[0]
