@@ -278,6 +278,42 @@ def test_every_user_gets_ten_unreviewed_businesses(spark):
     assert not {(r.user_id, r.business_id) for r in recs} & {(u, f"b{b}") for u, b in pairs}
 
 
+def test_best_matches_are_exact_and_skip_most_items(spark, monkeypatch):
+    """Over several blocks of made-up factors, with equal scores, and one user who has seen nearly everything."""
+    from activity_lake.operators import best_matches
+
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(300, 4)).astype("f4"), rng.normal(size=(5000, 4)).astype("f4")
+    items[100:140] = items[0]
+    seen = [list(range(4995)) if u == 7 else rng.choice(5000, u % 9, replace=False).tolist() for u in range(300)]
+    monkeypatch.setattr(best_matches, "USERS_PER_BLOCK", 100)
+    monkeypatch.setattr(best_matches, "ITEMS_PER_BLOCK", 2000)
+    found = best_matches.best_matches(
+        spark.createDataFrame([(u, f.tolist(), s) for u, (f, s) in enumerate(zip(users, seen))], "u int, features array<float>, seen array<int>"),
+        spark.createDataFrame([(b, f.tolist()) for b, f in enumerate(items)], "b int, features array<float>"), 10).collect()
+    scores = users @ items.T
+    for u, s in enumerate(seen):
+        scores[u, s] = -np.inf
+    got = {(r.u, r.rank): r for r in found}
+    assert len(got) == len(found) == 299 * 10 + 5
+    assert all(not np.isinf(scores[r.u, r.b]) for r in found) and len({(r.u, r.b) for r in found}) == len(found)
+    for u, row in enumerate(-np.sort(-scores, axis=1)[:, :10]):
+        assert np.allclose([got[u, i + 1].score for i in range(5 if u == 7 else 10)], row[np.isfinite(row)], atol=1e-5)
+
+    b, cells = best_matches.arrange_in_cells(np.arange(5000, dtype="i4"), items)
+    assert sorted(b[b >= 0]) == list(range(5000))
+    scored = []
+
+    class Counted(np.ndarray):
+        def take(self, who, axis):
+            scored.append(len(who))
+            return np.asarray(self).take(who, axis=axis)
+
+    none = np.empty(0, "i4")
+    best_matches.best_in_cells(users.view(Counted), none, none, b, cells, 10)
+    assert sum(scored) < 0.5 * len(users) * len(cells)
+
+
 def test_row_index_is_contiguous_and_ordered(spark):
     from pyspark.sql import functions as F
 
