@@ -10,28 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from activity_lake.config import session_conf
 from activity_lake.functions.text import words
 from activity_lake.operators.activity import distinct_reviews
 from activity_lake.sources.versioned import read_latest, write_version
 
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-#: Parts over which the postings of one word are spread.
-WORD_PARTS = 64
+#: Shuffled size of the postings that one task sorts; unpacked they take about five times the memory.
+SORTED_SIZE = "16m"
+
+
+def _counted_words(texts: DataFrame) -> DataFrame:
+    """(review_id, length, word, times): how often each word occurs in ``texts`` (review_id, words in sorted order).
+
+    Equal words stand together, so each is counted from its start to the next
+    one's, and no task has to hold more than one review to count.
+    """
+    starts = F.array_compact(F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i - 1)), i)))
+    runs = texts.select("review_id", "words", F.size("words").alias("length"), starts.alias("starts"))
+    counts = F.transform("starts", lambda start, i: F.struct(
+        F.get("words", start).alias("word"), (F.coalesce(F.get("starts", i + 1), "length") - start).cast("long").alias("times")))
+    return runs.select("review_id", "length", F.inline(counts))
 
 
 def build_index(review: DataFrame, store: str) -> None:
     """Write the index of all distinct reviews with a word: ``postings``, ``words`` and ``size``."""
     spark = review.sparkSession
-    texts = distinct_reviews(review).select("review_id", words("text").alias("words")).where(F.size("words") > 0)
-    postings = (texts.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-                .groupBy("word", "review_id").agg(F.count("*").alias("times"), F.first("length").alias("length")))
-    # Frequent words are spread over parts; a range partitioning would have to count all words a second time to find its bounds.
-    part = F.pmod(F.xxhash64("review_id"), F.lit(WORD_PARTS))
-    write_version(spark, postings.repartition("word", part).sortWithinPartitions("word", "review_id"), f"{store}/postings")
+    postings = _counted_words(distinct_reviews(review).select("review_id", F.sort_array(words("text")).alias("words")))
+    # Rebalancing splits large partitions, as those of frequent words, so each task has little to sort however many reviews there are.
+    with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": SORTED_SIZE}):
+        write_version(spark, postings.hint("rebalance", "word").sortWithinPartitions("word", "review_id"), f"{store}/postings")
     written = read_latest(spark, f"{store}/postings")
     write_version(spark, written.groupBy("word").agg(F.count("*").alias("reviews")), f"{store}/words")
-    lengths = written.groupBy("review_id").agg(F.first("length").alias("length"))
-    write_version(spark, lengths.agg(F.count("*").alias("reviews"), F.avg("length").alias("mean_length")), f"{store}/size")
+    # The words of a review make up its whole length, so their shares of it add up to one for each review.
+    reviews = F.round(F.sum(F.col("times") / F.col("length"))).cast("long")
+    size = written.agg(F.coalesce(reviews, F.lit(0)).alias("reviews"), F.sum("times").alias("length"))
+    write_version(spark, size.select("reviews", (F.col("length") / F.col("reviews")).alias("mean_length")), f"{store}/size")
 
 
 def questions(phrases: DataFrame, rarities: DataFrame) -> DataFrame:

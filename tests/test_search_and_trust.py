@@ -7,6 +7,7 @@ import pytest
 
 from activity_lake.operators import search, trust
 from activity_lake.plans import analytics, analytics_sql
+from activity_lake.sources.versioned import read_latest
 from tests.conftest import assert_same_bag, data_dir, duck
 
 
@@ -24,6 +25,19 @@ def test_the_index_answers_new_phrases(spark, scratch):
     assert search.search(spark, f"{scratch}/none", spark.createDataFrame([("soup",)], "phrase string")).count() == 0
 
 
+def test_words_are_counted_within_their_review(spark, scratch):
+    """Made-up reviews: one delivered twice, one without an id, some without words."""
+    rows = [("a", "Tea tea, hot tea"), ("a", "Tea tea, hot tea"), ("b", "cake"), (None, "hot cake CAKE"), ("c", None), ("d", ""), ("e", "...")]
+    search.build_index(spark.createDataFrame(rows, "review_id string, text string"), scratch)
+    postings = [(r.review_id, r.word, r.times, r.length) for r in read_latest(spark, f"{scratch}/postings").collect()]
+    assert sorted(postings, key=str) == sorted([("a", "tea", 3, 4), ("a", "hot", 1, 4), ("b", "cake", 1, 1), (None, "hot", 1, 3), (None, "cake", 2, 3)], key=str)
+    assert tuple(read_latest(spark, f"{scratch}/size").first()) == (3, 8 / 3)
+    assert {tuple(r) for r in read_latest(spark, f"{scratch}/words").collect()} == {("tea", 1), ("hot", 2), ("cake", 2)}
+    texts = spark.createDataFrame([("a", ["hot", "tea", "tea"])], "review_id string, words array<string>")
+    plan = search._counted_words(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Sort" not in plan and "Exchange" not in plan  # no task gathers many reviews' words
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_trust_solves_the_walk(spark, dataset):
     rows = duck(data_dir(dataset)).execute("SELECT any_value(user_id), any_value(business_id), greatest(coalesce(any_value(useful), 0), 0) "
