@@ -75,7 +75,8 @@ def stream_activity(name: str | Entity, stream: DataFrame, business: DataFrame,
     """
     spark = stream.sparkSession
     out = live_events(name, stream, business)
-    run_to_end(out.writeStream.format("parquet").outputMode("append")
+    # Rows of a day are brought together first; else each task of a batch writes a small file for every day it meets.
+    run_to_end(out.hint("rebalance", "date").writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", checkpoint).partitionBy("date"), store)
     return spark.read.parquet(store).select(*out.columns)
 

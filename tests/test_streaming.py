@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from activity_lake.plans import live_jobs, live_jobs_sql
+from activity_lake.sources.raw import read_table
 from activity_lake.streaming import live
 from tests.conftest import assert_same_bag, data_dir
 
@@ -38,6 +39,18 @@ def test_restart_neither_loses_nor_repeats(spark, name, scratch):
     assert first == second
 
 
+def test_a_batch_writes_a_day_as_one_file(spark, scratch):
+    """Made-up reviews in four files, among them one delivered twice, one without a business and one without a day."""
+    texts = [("r1", "a", "2018-11-01 10:00:00"), ("r2", None, "2018-11-01 11:00:00"), ("r1", "a", "2018-11-01 10:00:00"), ("r3", "b", "2018-11-02 09:00:00"), ("r4", "a", None)]
+    reviews = spark.createDataFrame(texts * 4, "review_id string, business_id string, date string")
+    reviews.repartition(4).write.parquet(f"{scratch}/landing")
+    spark.createDataFrame([("a", "Cafe")], "business_id string, name string").write.parquet(f"{scratch}/business.parquet")
+    stored = live.stream_activity("review", live.stream_source(spark, "review", f"{scratch}/landing"), read_table(spark, scratch, "business"),
+                                  f"{scratch}/store", f"{scratch}/ck")
+    assert Counter((str(r.date), r.hour, r.name) for r in stored.collect()) == {("2018-11-01", 10, "Cafe"): 8, ("2018-11-01", 11, None): 4, ("2018-11-02", 9, None): 4}
+    assert len(glob.glob(f"{scratch}/store/date=*/part-*")) == 2
+
+
 def test_sql_views_build_missing_stores(spark, scratch):
     views = {r.view: r.rows for r in live_jobs.sql_views(spark, data_dir("sf0.001"), root=scratch).collect()}
     assert {f"{scope}_{name}" for scope in ("daily", "monthly", "yearly") for name in ("checkin", "review", "tip")} <= set(views)
