same_place_listings: join listings by a 24-character digest

Symptom: finding places listed under several ids shuffles far more than it reads.
Evidence: over 44,146 listing rows it shuffled 429 MB; each distinct listing went by 64 random characters, which don't compress and are repeated for every letter group, cube of space and round of the grouping.
Fix: a listing goes by the first 128 bits of the same SHA-256 digest, written in 24 characters. No table is broadcast for it.
Effect: at 1 GB of input CPU 579 -> 557 s, shuffle 5.07 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 161 -> 226 MB; at 6 GB of input CPU 2428 -> 1979 s, shuffle 41.96 -> 23.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 520 -> 419 MB; with hot keys, at 1 GB of input CPU 586 -> 602 s, shuffle 5.07 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 161 -> 226 MB.

@@ -9,7 +9,7 @@ location are compared once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.config import ensure_checkpointing
@@ -25,6 +25,11 @@ def letter_groups(text: str):
     return F.array_distinct(F.regexp_extract_all(kept, F.lit("(?=(...))"), 1))
 
 
+def _digest(text: Column) -> Column:
+    """128 bits of a text's SHA-256 in 24 characters: short, as every join below shuffles it for each letter group."""
+    return F.base64(F.substring(F.unhex(F.sha2(text, 256)), 1, 16))
+
+
 #: Side of a cube of space, in radii: most rows lie further than a radius from its walls, so they meet one cube only.
 _CUBE_RADII = 4
 
@@ -74,7 +79,7 @@ def same_places(rows: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
     read = (rows.select("source", "id", F.concat_ws(" ", "source", "id").alias("listing"), "latitude", "longitude", text.alias("text"), located.alias("located"))
             .withColumn("groups", F.array_sort(letter_groups("text")))
-            .withColumn("shape", F.when(F.col("located") & (F.size("groups") > 0), F.sha2(F.concat_ws(" ", F.array_join("groups", ""), "latitude", "longitude"), 256)))
+            .withColumn("shape", F.when(F.col("located") & (F.size("groups") > 0), _digest(F.concat_ws(" ", F.array_join("groups", ""), "latitude", "longitude"))))
             .drop("text", "located").checkpoint())
     shaped = read.where("shape IS NOT NULL")
     shapes = shaped.select("shape", "latitude", "longitude", "groups").dropDuplicates(["shape"])

@@ -53,6 +53,13 @@ def test_same_places(spark, dataset):
     assert len(got) == len(want) and set(map(tuple, got)) == want and max(r.listings for r in got) > 1
 
 
+def test_a_digest_is_short_and_tells_texts_apart(spark):
+    texts = spark.createDataFrame([("caf 52.0 13.0",), ("afe 52.0 13.0",), ("caf 52.0 13.0",), ("",), (None,)], "text string")
+    first, other, again, empty, none = [r.digest for r in texts.select(places._digest(F.col("text")).alias("digest")).collect()]
+    assert first == again and none is None and len({first, other, empty}) == 3
+    assert [len(x) for x in (first, other, empty)] == [24, 24, 24]
+
+
 def test_places_match_through_others_and_across_cubes(spark):
     rows = [("business", "b", "Cafe Morgenrot", "Hauptstr. 1", 52.0, 13.0), ("partner", "9", "CAFÉ Morgenrot", "Hauptstr 1", 52.0017, 13.0),
             ("partner", "10", "Cafe Morgenrot", "Hauptstrasse 1", 52.0034, 13.0), ("partner", "7", "Cafe Morgenrot", "Hauptstr. 1", 52.01, 13.0),
